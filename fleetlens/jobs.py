@@ -12,7 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import reports
+from pyspark.sql import functions as F
+
+from fleetlens.plans import etl, quality, reports
+from fleetlens.session import run_folder
+from fleetlens.sources.schemas import OPERATIONAL_TABLES
 from fleetlens.sources.tables import Tables
 
 
@@ -101,3 +105,145 @@ def driver_efficiency_rank_fixed(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_trip_trend_fixed(spark: SparkSession, base: str) -> DataFrame:
     return reports.weekly_trip_trend_fixed(Tables(spark, base).trips)
+
+
+# ---------------------------------------------------------------- data quality and profiling
+
+
+def orphan_trips(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.orphan_trips(t.trips, t.vehicles)
+
+
+def orphan_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.orphan_deliveries(t.deliveries, t.trips)
+
+
+def arrival_before_departure(spark: SparkSession, base: str) -> DataFrame:
+    return quality.arrival_before_departure(Tables(spark, base).trips)
+
+
+def overweight_trips(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.overweight_trips(t.trips, t.vehicles)
+
+
+def missing_tracking(spark: SparkSession, base: str) -> DataFrame:
+    return quality.missing_tracking(Tables(spark, base).deliveries)
+
+
+def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """The five checks; the overall verdict is logged, and failing checks never stop the run."""
+    t = Tables(spark, base)
+    report = quality.quality_report(t.trips, t.vehicles, t.deliveries).cache()
+    quality.quality_verdict(report)
+    return report
+
+
+def table_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.table_counts({n: t.get(n) for n in OPERATIONAL_TABLES})
+
+
+def deliveries_per_trip_stats(spark: SparkSession, base: str) -> DataFrame:
+    return quality.deliveries_per_trip_stats(Tables(spark, base).deliveries)
+
+
+def vehicle_activity(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.vehicle_activity(t.vehicles, t.trips)
+
+
+def summary_report(
+    spark: SparkSession, base: str, path: str | None = None, generated_at: dt.datetime | None = None
+) -> DataFrame:
+    """Write the operational summary as one JSON document and return it as read back."""
+    t = Tables(spark, base)
+    verdict = quality.quality_verdict(quality.quality_report(t.trips, t.vehicles, t.deliveries))
+    summary = quality.summary_report(
+        {n: t.get(n) for n in OPERATIONAL_TABLES}, verdict, generated_at or dt.datetime.now(dt.timezone.utc)
+    )
+    target = path or f"{run_folder(spark, 'summary_report')}/summary.json"
+    quality.write_summary(summary, target)
+    return quality.read_summary(spark, target)
+
+
+# ---------------------------------------------------------------- ETL
+
+# Batch id used when a job is run without one.
+DEFAULT_BATCH_ID = 1
+
+
+def _etl_run(spark: SparkSession, base: str, batch_id: int, run_time: dt.datetime | None) -> etl.EtlRun:
+    t = Tables(spark, base)
+    wh = etl.Warehouse(run_folder(spark, "etl"))
+    return etl.run_etl(spark, t.deliveries, t.trips, wh, batch_id, run_time)
+
+
+def etl_daily_load(
+    spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID, run_time: dt.datetime | None = None
+) -> DataFrame:
+    """Run the whole ETL into a new warehouse folder; return the batch's fact rows as written."""
+    return _etl_run(spark, base, batch_id, run_time).fact
+
+
+def etl_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Dimension members derived from the kept rows of one run."""
+    t = Tables(spark, base)
+    kept = etl.derive_kpis(etl.extract(t.deliveries, t.trips, etl.FACT_SOURCE_COLUMNS)).filter(etl.quality_rule())
+    return etl.etl_dimensions(kept)
+
+
+def on_time_split(spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID) -> DataFrame:
+    return etl.on_time_split(_etl_run(spark, base, batch_id, None).fact)
+
+
+def control_totals(
+    spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID, run_time: dt.datetime | None = None
+) -> DataFrame:
+    """The control row appended by one load into an empty warehouse, as read back."""
+    run = _etl_run(spark, base, batch_id, run_time)
+    return etl.read_control(spark, run.warehouse).filter(F.col("batch_id") == run.batch_id)
+
+
+def etl_metrics(spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID) -> DataFrame:
+    """Counters of one load into an empty warehouse: extracted, transformed, loaded, errors."""
+    run = _etl_run(spark, base, batch_id, None)
+    return etl.metrics_frame(spark, run.metrics)
+
+
+def etl_daily_increment(
+    spark: SparkSession, base: str, day: dt.date | None = None, batch_id: int | None = None
+) -> DataFrame:
+    """Load one arrival day (default: the latest) as its own batch into a new warehouse.
+
+    The day is loaded twice with the same batch id; the second run replaces
+    the batch's partition with the same rows, which is what is returned.
+    """
+    t = Tables(spark, base)
+    wh = etl.Warehouse(run_folder(spark, "etl_increment"))
+    day = day or etl.latest_arrival_day(t.trips)
+    batch_id = batch_id if batch_id is not None else int(day.strftime("%Y%m%d"))
+    etl.run_daily_increment(spark, t.deliveries, t.trips, wh, day, batch_id)
+    return etl.run_daily_increment(spark, t.deliveries, t.trips, wh, day, batch_id)
+
+
+def fact_as_of_batch(spark: SparkSession, base: str, batch_id: int | None = None) -> DataFrame:
+    """Fact rows as they stood after batch ``batch_id`` of a day-by-day load of every arrival day.
+
+    Default ``batch_id``: the day 30 days before the latest arrival day, the
+    oldest point the 30-day history keeps.
+    """
+    t = Tables(spark, base)
+    wh = etl.Warehouse(run_folder(spark, "etl_history"))
+    etl.backfill_days(spark, t.deliveries, t.trips, wh)
+    if batch_id is None:
+        batch_id = int((etl.latest_arrival_day(t.trips) - dt.timedelta(days=30)).strftime("%Y%m%d"))
+    return etl.read_as_of(spark, wh, batch_id)
+
+
+def tolerant_fact_load(spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID) -> DataFrame:
+    """Load the ETL's rows into the typed warehouse fact; rejects go to a quarantine table."""
+    run = _etl_run(spark, base, batch_id, None)
+    return etl.tolerant_load(spark, run.fact, run.warehouse)
