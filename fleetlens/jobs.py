@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from fleetlens.plans import etl, quality, reports
+from fleetlens.operators import scd
+from fleetlens.plans import etl, kpis, quality, reports, warehouse
 from fleetlens.session import run_folder
 from fleetlens.sources.schemas import OPERATIONAL_TABLES
 from fleetlens.sources.tables import Tables
@@ -247,3 +248,151 @@ def tolerant_fact_load(spark: SparkSession, base: str, batch_id: int = DEFAULT_B
     """Load the ETL's rows into the typed warehouse fact; rejects go to a quarantine table."""
     run = _etl_run(spark, base, batch_id, None)
     return etl.tolerant_load(spark, run.fact, run.warehouse)
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+def _db_name(folder: str) -> str:
+    return "fleet_wh_" + folder.rsplit("-", 1)[-1]
+
+
+def dim_vehicle(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return warehouse.dim_vehicle(t.vehicles, t.vehicle_maintenance, _as_of(t, as_of))
+
+
+def dim_driver(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return warehouse.dim_driver(t.drivers, t.trips, t.deliveries, _as_of(t, as_of))
+
+
+def dim_route(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.dim_route(Tables(spark, base).routes)
+
+
+def dim_customer(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return warehouse.dim_customer(t.deliveries, t.trips, t.routes, t.customer_accounts).select(
+        *warehouse.CUSTOMER_DIM_COLUMNS
+    )
+
+
+def dimension_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Vehicle keys assigned on an empty key map, then re-assigned with that map: the second run keeps them."""
+    vehicles = Tables(spark, base).vehicles
+    first = scd.assign_keys(None, vehicles, "vehicle_id", "vehicle_key").checkpoint()
+    return scd.assign_keys(first, vehicles, "vehicle_id", "vehicle_key")
+
+
+def vehicle_scd1_upsert(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
+    """Type 1 update of a vehicle dimension built a year earlier with today's vehicles.
+
+    The earlier dimension is written as a snapshot; the update is written as a
+    new snapshot next to it and returned as read back.
+    """
+    t = Tables(spark, base)
+    as_of = _as_of(t, as_of)
+    folder = run_folder(spark, "dim_vehicle")
+    earlier = warehouse.dim_vehicle(t.vehicles, t.vehicle_maintenance, as_of - dt.timedelta(days=365))
+    earlier.write.parquet(f"{folder}/snapshot=0")
+    current = spark.read.parquet(f"{folder}/snapshot=0")
+    warehouse.scd1_upsert(current, t.vehicles, t.vehicle_maintenance, as_of).write.parquet(f"{folder}/snapshot=1")
+    return spark.read.parquet(f"{folder}/snapshot=1").select(*warehouse.VEHICLE_DIM_COLUMNS)
+
+
+def driver_scd2_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Driver versions after merging the change feed, written as a new snapshot and read back."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "dim_driver")
+    warehouse.driver_scd2(t.drivers, t.driver_changes).write.parquet(f"{folder}/snapshot=1")
+    return spark.read.parquet(f"{folder}/snapshot=1").select(*warehouse.DRIVER_VERSION_COLUMNS)
+
+
+def _star(spark: SparkSession, base: str, as_of: dt.date | None, batch_id: int, run_time: dt.datetime | None):
+    t = Tables(spark, base)
+    run_folder(spark, "star")
+    return warehouse.build_star(spark, t, _as_of(t, as_of), batch_id, run_time or dt.datetime.now())
+
+
+def fact_full(spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID,
+              run_time: dt.datetime | None = None) -> DataFrame:
+    return _star(spark, base, None, batch_id, run_time)["fact_deliveries"].select(*warehouse.FACT_FULL_COLUMNS)
+
+
+def sales_view(spark: SparkSession, base: str) -> DataFrame:
+    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
+    return warehouse.sales_view(s["fact_deliveries"], s["dim_date"], s["dim_customer"])
+
+
+def operations_view(spark: SparkSession, base: str) -> DataFrame:
+    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
+    return warehouse.operations_view(
+        s["fact_deliveries"], s["dim_date"], s["dim_time"], s["dim_vehicle"], s["dim_driver"], s["dim_route"],
+        s["dim_customer"],
+    )
+
+
+def star_schema_build(spark: SparkSession, base: str, as_of: dt.date | None = None,
+                      batch_id: int = DEFAULT_BATCH_ID, run_time: dt.datetime | None = None) -> DataFrame:
+    """Build and write the whole star as catalog tables; return rows written per table."""
+    s = _star(spark, base, as_of, batch_id, run_time)
+    folder = run_folder(spark, "star")
+    return warehouse.write_star(spark, s, _db_name(folder), folder)
+
+
+def star_constraint_check(spark: SparkSession, base: str) -> DataFrame:
+    """Key checks on the star as written."""
+    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
+    folder = run_folder(spark, "star")
+    db = _db_name(folder)
+    warehouse.write_star(spark, s, db, folder)
+    return warehouse.constraint_check(warehouse.read_star(spark, db))
+
+
+def warehouse_setup(spark: SparkSession, base: str) -> DataFrame:
+    """Create an empty typed warehouse in a new folder; list its tables and column counts."""
+    folder = run_folder(spark, "warehouse")
+    return warehouse.create_warehouse(spark, _db_name(folder), folder)
+
+
+def role_dataset_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the sales and operations views as separate datasets (twice: the second replaces the first)."""
+    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
+    views = {
+        "SALES_ANALYST": warehouse.sales_view(s["fact_deliveries"], s["dim_date"], s["dim_customer"]),
+        "OPERATIONS_ANALYST": warehouse.operations_view(
+            s["fact_deliveries"], s["dim_date"], s["dim_time"], s["dim_vehicle"], s["dim_driver"], s["dim_route"],
+            s["dim_customer"],
+        ),
+    }
+    folder = run_folder(spark, "published")
+    db = _db_name(folder)
+    warehouse.publish_role_datasets(spark, views, db, folder, "1")
+    return warehouse.publish_role_datasets(spark, views, db, folder, "2")
+
+
+def point_in_time_driver_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Each kept delivery with the driver version valid on its trip's departure date."""
+    t = Tables(spark, base)
+    kept = (
+        etl.derive_kpis(etl.extract(t.deliveries, t.trips, etl.FACT_SOURCE_COLUMNS))
+        .filter(etl.quality_rule())
+        .select("delivery_id", "driver_id", F.to_date("departure_datetime").alias("departure_date"))
+    )
+    versions = warehouse.driver_scd2(t.drivers, t.driver_changes)
+    return scd.point_in_time(kept, versions, "driver_id", "departure_date", ["driver_key", "status"])
+
+
+def daily_delivery_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.daily_delivery_kpis(fact_full(spark, base))
+
+
+def route_delay_summary(spark: SparkSession, base: str) -> DataFrame:
+    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
+    return kpis.route_delay_summary(s["fact_deliveries"], s["dim_route"])
+
+
+def driver_scorecard(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return kpis.driver_scorecard(t.drivers, t.trips, t.deliveries, t.routes, _as_of(t, as_of))
