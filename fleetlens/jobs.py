@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import scd
-from fleetlens.plans import etl, kpis, quality, reports, warehouse
+from fleetlens.plans import etl, kpis, quality, reports, telemetry, warehouse
 from fleetlens.session import run_folder
 from fleetlens.sources.schemas import OPERATIONAL_TABLES
 from fleetlens.sources.tables import Tables
+from fleetlens.streaming import jobs as streams
 
 
 def _as_of(t: Tables, as_of: dt.date | None) -> dt.date:
@@ -396,3 +397,62 @@ def route_delay_summary(spark: SparkSession, base: str) -> DataFrame:
 def driver_scorecard(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base)
     return kpis.driver_scorecard(t.drivers, t.trips, t.deliveries, t.routes, _as_of(t, as_of))
+
+
+# ---------------------------------------------------------------- telemetry
+
+
+def delivery_latest_status(spark: SparkSession, base: str) -> DataFrame:
+    """Run the status-update stream over the whole update feed; return the status store it keeps."""
+    folder = run_folder(spark, "delivery_status")
+    streams.delivery_status_stream(spark, base, f"{folder}/log", f"{folder}/checkpoint")
+    return streams.read_delivery_status(spark, f"{folder}/log")
+
+
+def verify_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    store = telemetry.delivery_latest_status(telemetry_updates(t))
+    return telemetry.verify_deliveries(t.verify_requests, store)
+
+
+def telemetry_updates(t: Tables) -> DataFrame:
+    return t.delivery_updates.dropDuplicates(["update_id"])
+
+
+def estimate_eta(spark: SparkSession, base: str) -> DataFrame:
+    pings = telemetry.unique_pings(Tables(spark, base).vehicle_pings)
+    return telemetry.estimate_eta(pings).select(*telemetry.ETA_COLUMNS)
+
+
+def vehicle_latest_state(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.vehicle_latest_state(Tables(spark, base).vehicle_pings)
+
+
+def detect_route_deviation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return telemetry.detect_route_deviation(telemetry.unique_pings(t.vehicle_pings), t.route_waypoints).select(
+        *telemetry.DEVIATION_COLUMNS
+    )
+
+
+def deviation_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Run the alerting stream over all pings; return the alert history it stored."""
+    folder = run_folder(spark, "alerts")
+    streams.deviation_alerts(spark, base, f"{folder}/history", f"{folder}/topic", f"{folder}/checkpoint")
+    return streams.read_alerts(spark, f"{folder}/history")
+
+
+def eta_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Run the windowed ETA stream over all pings; return one row per window and vehicle."""
+    folder = run_folder(spark, "eta_refresh")
+    streams.eta_refresh(spark, base, f"{folder}/log", f"{folder}/checkpoint")
+    return streams.read_eta_windows(spark, f"{folder}/log").select(
+        "window_start", "window_end", "vehicle_id", "event_id", "eta", "estimated_minutes", "distance_km"
+    )
+
+
+def gps_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Run the ping ingest stream; return the stored pings."""
+    folder = run_folder(spark, "gps")
+    streams.gps_ingest(spark, base, f"{folder}/pings", f"{folder}/checkpoint")
+    return streams.read_pings(spark, f"{folder}/pings")
