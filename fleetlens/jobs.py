@@ -18,6 +18,7 @@ from fleetlens.operators import scd
 from fleetlens.plans import etl, kpis, quality, reports, telemetry, warehouse
 from fleetlens.session import run_folder
 from fleetlens.sources.schemas import OPERATIONAL_TABLES
+from fleetlens.sources import storage
 from fleetlens.sources.tables import Tables
 from fleetlens.streaming import jobs as streams
 
@@ -456,3 +457,63 @@ def gps_ingest(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "gps")
     streams.gps_ingest(spark, base, f"{folder}/pings", f"{folder}/checkpoint")
     return streams.read_pings(spark, f"{folder}/pings")
+
+
+# ---------------------------------------------------------------- storage
+
+
+def operational_migration(spark: SparkSession, base: str) -> DataFrame:
+    """Copy the six operational tables to a new analytics store (twice: the second run replaces the first)."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "migration")
+    sources = {n: t.get(n) for n in OPERATIONAL_TABLES}
+    storage.migrate_tables(spark, sources, _db_name(folder), folder, "1")
+    return storage.migrate_tables(spark, sources, _db_name(folder), folder, "2")
+
+
+def operational_append(spark: SparkSession, base: str) -> DataFrame:
+    """Append trips and deliveries day by day into empty tables; return deliveries as read back."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "append")
+    storage.append_by_day(t.trips, t.deliveries, f"{folder}/trips", f"{folder}/deliveries")
+    return storage.read_appended(spark, f"{folder}/deliveries", "deliveries")
+
+
+def cold_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Archive trips and deliveries as CSV and pings as JSON lines; return deliveries read back."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "archive")
+    storage.archive_csv(t.trips, f"{folder}/trips_csv")
+    storage.archive_csv(t.deliveries, f"{folder}/deliveries_csv")
+    storage.archive_json(t.vehicle_pings, f"{folder}/vehicle_pings_json")
+    return storage.read_csv_archive(spark, f"{folder}/deliveries_csv", "deliveries")
+
+
+def raw_json_staging(spark: SparkSession, base: str, load_timestamp: dt.datetime | None = None) -> DataFrame:
+    """Land the ETL extract as raw JSON lines, stage them as variants, and return the staging table."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "staging")
+    storage.render_json_lines(etl.extract(t.deliveries, t.trips)).write.text(f"{folder}/landing")
+    staged = storage.stage_raw(spark.read.text(f"{folder}/landing"), load_timestamp or dt.datetime.now())
+    staged.write.mode("append").parquet(f"{folder}/staging_daily_load")
+    return spark.read.parquet(f"{folder}/staging_daily_load")
+
+
+def trip_delivery_layout(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
+    """Lay trips out by departure month and deliveries by trip bucket; return trips as read back."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "layout")
+    storage.write_trip_layout(t.trips, f"{folder}/trips")
+    db = _db_name(folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{folder}'")
+    storage.write_delivery_buckets(spark, t.deliveries, f"{db}.deliveries", f"{folder}/deliveries", buckets)
+    cols = [f.name for f in t.trips.schema.fields]
+    return spark.read.parquet(f"{folder}/trips").select(*cols, "departure_month")
+
+
+def delivered_subset(spark: SparkSession, base: str) -> DataFrame:
+    """Write completed deliveries in delivery-time order; return the copy as read back."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "delivered")
+    storage.write_delivered_subset(t.deliveries, folder)
+    return spark.read.schema(t.deliveries.schema).parquet(folder)

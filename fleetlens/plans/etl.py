@@ -405,7 +405,8 @@ def backfill_days(
     cands = day_candidates(deliveries, trips).withColumn("day_batch", date_key("arrival_day").cast("bigint"))
     medians = median_by(cands, ["day_batch"], "minutes", "day_median")
     fact = build_fact(cands.join(medians, "day_batch"), F.col("day_median"), F.col("day_batch"))
-    fact.write.mode("overwrite").partitionBy("etl_batch_id").parquet(wh.fact)
+    n = spark.sparkContext.defaultParallelism
+    fact.repartitionByRange(n, "etl_batch_id").write.mode("overwrite").partitionBy("etl_batch_id").parquet(wh.fact)
     snapshot_dimensions(read_fact(spark, wh), wh, run_time)
     return read_fact(spark, wh)
 
