@@ -91,8 +91,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    # NULL is written as the token \N (as in PostgreSQL COPY), so it stays apart from the empty string.
+    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
@@ -101,7 +101,7 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH
 
 
 def archive_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header; NULL is an empty field, the empty string is quoted."""
+    """Write a table as CSV with a header; NULL is written as \\N and the empty string as ""."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
