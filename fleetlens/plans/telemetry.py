@@ -226,3 +226,41 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
             {"ignoreNullFields": "false"},
         ).alias("message"),
     )
+
+
+# Reference SQL for DuckDB over the same tables.
+VERIFY_DELIVERIES_SQL = """
+WITH u AS (SELECT DISTINCT * FROM delivery_updates WHERE delivery_id IS NOT NULL),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY ts DESC, update_id DESC) AS rn
+                     FROM u) WHERE rn = 1),
+j AS (SELECT r.request_id, r.delivery_id, s.delivery_id AS sid, s.tracking_number, s.status, s.delivered_datetime
+      FROM verify_requests r LEFT JOIN s ON r.delivery_id = s.delivery_id AND r.delivery_id <> 0)
+SELECT request_id, delivery_id,
+       (CASE WHEN delivery_id IS NULL OR delivery_id = 0 THEN 400 WHEN sid IS NULL THEN 404 ELSE 200 END)::INT
+         AS status_code,
+       CASE WHEN sid IS NOT NULL THEN tracking_number END AS tracking_number,
+       CASE WHEN sid IS NOT NULL THEN status END AS status,
+       CASE WHEN sid IS NOT NULL THEN delivered_datetime END AS delivered_datetime,
+       CASE WHEN sid IS NOT NULL THEN COALESCE(status = 'delivered', false) END AS is_completed
+FROM j
+"""
+
+DETECT_ROUTE_DEVIATION_SQL = """
+WITH p AS (SELECT DISTINCT * FROM vehicle_pings),
+w AS (SELECT route_id, flatten(list(waypoints)) AS points FROM route_waypoints GROUP BY route_id),
+j AS (SELECT p.*, w.route_id AS rid, w.points,
+             list_min(list_transform(w.points, lambda x: 111.0 * sqrt((p.current_location.lat - x.lat) ** 2
+                                                               + (p.current_location.lon - x.lon) ** 2))) AS d
+      FROM p LEFT JOIN w ON p.route_id = w.route_id),
+c AS (SELECT *, CASE WHEN vehicle_id IS NULL OR vehicle_id = 0 OR route_id IS NULL OR route_id = 0
+                          OR current_location IS NULL THEN 400
+                     WHEN rid IS NULL THEN 404
+                     WHEN current_location.lat IS NULL OR current_location.lon IS NULL THEN 500
+                     ELSE 200 END AS code FROM j)
+SELECT event_id, vehicle_id, driver_id, route_id, code::INT AS status_code,
+       CASE WHEN code = 200 THEN (len(points) = 0 OR d > 5.0) END AS is_deviated,
+       CASE WHEN code = 200 THEN round_even(d * 100, 0) / 100 END AS deviation_km,
+       CASE WHEN code = 200 THEN (len(points) = 0 OR d > 5.0) END AS alert_sent,
+       CASE WHEN code = 200 THEN 5.0::DOUBLE END AS threshold_km
+FROM c
+"""

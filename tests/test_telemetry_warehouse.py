@@ -79,6 +79,15 @@ def test_verify_worked_cases(spark):
     assert got == {1: (400, None), 2: (400, None), 3: (404, None), 4: (200, False), 5: (200, True)}
 
 
+def test_telemetry_matches_sql(spark, sf001, duck):
+    from conftest import normalise
+
+    for name in ["verify_deliveries", "detect_route_deviation"]:
+        got = normalise(getattr(jobs, name)(spark, sf001).collect())
+        want = normalise(duck.sql(getattr(telemetry, name.upper() + "_SQL")).fetchall())
+        assert sorted(got, key=repr) == sorted(want, key=repr), name
+
+
 def test_streams_equal_batch(spark, sf001):
     t = Tables(spark, sf001)
     batch_alerts = telemetry.deviation_alerts(
