@@ -1,6 +1,6 @@
 """The delivery ETL: extract, derive KPIs, filter, load the fact, its dimensions and control totals.
 
-Order matters and follows the original pipeline: deliveries per trip are
+Order matters and follows the legacy pipeline: deliveries per trip are
 counted before the quality filter, the on-time median and the dimensions come
 after it.
 
@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 # Weight bounds of the quality rule, both exclusive: 0 < kg < 10000.
 MAX_PACKAGE_KG = 10000
 
-# Per-delivery economics of the original pipeline: fuel = kg * 0.05 + 10 litres;
+# Per-delivery economics of the legacy pipeline: fuel = kg * 0.05 + 10 litres;
 # revenue = 20000 + kg * 500; cost = (fuel * 5000 + 1500) / deliveries in the trip.
 FUEL_PER_KG = 0.05
 FUEL_BASE_LITERS = 10.0
