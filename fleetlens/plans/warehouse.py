@@ -643,3 +643,28 @@ def publish_role_datasets(
         spark.sql(f"REFRESH TABLE {table}")
         out.append(spark.table(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(role).alias("role"), "rows"))
     return out[0].unionByName(out[1])
+
+
+# Reference SQL for DuckDB over the same tables (keys numbered by ascending natural id, as assign_keys does).
+DIM_ROUTE_SQL = """
+SELECT row_number() OVER (ORDER BY route_id)::BIGINT AS route_key, route_id, route_code, origin_city,
+       destination_city, distance_km, estimated_duration_hours, toll_cost,
+       CASE WHEN estimated_duration_hours < 6 THEN 'Fácil' WHEN estimated_duration_hours < 12 THEN 'Medio'
+            WHEN estimated_duration_hours IS NOT NULL THEN 'Difícil' END AS difficulty_level,
+       CASE WHEN trim(origin_city) = trim(destination_city) THEN 'Urbana'
+            WHEN distance_km >= 200 THEN 'Interurbana' WHEN distance_km IS NOT NULL THEN 'Rural' END AS route_type
+FROM routes
+"""
+
+DIM_VEHICLE_SQL = """
+WITH a AS (SELECT max(departure_datetime)::DATE + 1 AS d FROM trips),
+m AS (SELECT vehicle_id, max(maintenance_date) AS last_maintenance_date
+      FROM vehicle_maintenance, a WHERE maintenance_date <= a.d GROUP BY vehicle_id),
+v AS (SELECT v.*, a.d, (year(a.d) - year(v.acquisition_date)) * 12 + month(a.d) - month(v.acquisition_date) AS m0
+      FROM vehicles v, a)
+SELECT row_number() OVER (ORDER BY v.vehicle_id)::BIGINT AS vehicle_key, v.vehicle_id, license_plate, vehicle_type,
+       capacity_kg, fuel_type, acquisition_date,
+       greatest(0, m0 - CASE WHEN acquisition_date + to_months(m0) > d THEN 1 ELSE 0 END)::INT AS age_months,
+       status, m.last_maintenance_date, NULL::DATE AS valid_from, NULL::DATE AS valid_to, true AS is_current
+FROM v LEFT JOIN m ON v.vehicle_id = m.vehicle_id
+"""

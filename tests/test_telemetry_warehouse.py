@@ -88,6 +88,15 @@ def test_telemetry_matches_sql(spark, sf001, duck):
         assert sorted(got, key=repr) == sorted(want, key=repr), name
 
 
+def test_dimensions_match_sql(spark, sf001, duck):
+    from conftest import normalise
+
+    for name in ["dim_route", "dim_vehicle"]:
+        got = normalise(getattr(jobs, name)(spark, sf001).collect())
+        want = normalise(duck.sql(getattr(warehouse, name.upper() + "_SQL")).fetchall())
+        assert sorted(got, key=repr) == sorted(want, key=repr), name
+
+
 def test_streams_equal_batch(spark, sf001):
     t = Tables(spark, sf001)
     batch_alerts = telemetry.deviation_alerts(
