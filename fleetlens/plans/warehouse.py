@@ -668,3 +668,20 @@ SELECT row_number() OVER (ORDER BY v.vehicle_id)::BIGINT AS vehicle_key, v.vehic
        status, m.last_maintenance_date, NULL::DATE AS valid_from, NULL::DATE AS valid_to, true AS is_current
 FROM v LEFT JOIN m ON v.vehicle_id = m.vehicle_id
 """
+
+DIM_DRIVER_SQL = """
+WITH a AS (SELECT max(departure_datetime)::DATE + 1 AS d FROM trips),
+dd AS (SELECT DISTINCT delivery_id, trip_id, scheduled_datetime, delivered_datetime FROM deliveries
+       WHERE delivered_datetime IS NOT NULL),
+p AS (SELECT t.driver_id, count(*) AS n,
+             count(*) FILTER (WHERE NOT (dd.delivered_datetime > dd.scheduled_datetime + INTERVAL 30 MINUTE)) AS ok
+      FROM dd JOIN trips t ON dd.trip_id = t.trip_id GROUP BY t.driver_id),
+v AS (SELECT dr.*, a.d, (year(a.d) - year(hire_date)) * 12 + month(a.d) - month(hire_date) AS m0 FROM drivers dr, a)
+SELECT row_number() OVER (ORDER BY v.driver_id)::BIGINT AS driver_key, v.driver_id, employee_code,
+       first_name || ' ' || last_name AS full_name, license_number, license_expiry, phone, hire_date,
+       greatest(0, m0 - CASE WHEN hire_date + to_months(m0) > d THEN 1 ELSE 0 END)::INT AS experience_months, status,
+       CASE WHEN p.n IS NULL THEN NULL WHEN p.ok * 10 >= p.n * 9 THEN 'Alto' WHEN p.ok * 10 >= p.n * 7 THEN 'Medio'
+            ELSE 'Bajo' END AS performance_category,
+       DATE '1900-01-01' AS valid_from, DATE '9999-12-31' AS valid_to, true AS is_current
+FROM v LEFT JOIN p ON v.driver_id = p.driver_id
+"""

@@ -91,7 +91,7 @@ def test_telemetry_matches_sql(spark, sf001, duck):
 def test_dimensions_match_sql(spark, sf001, duck):
     from conftest import normalise
 
-    for name in ["dim_route", "dim_vehicle"]:
+    for name in ["dim_route", "dim_vehicle", "dim_driver"]:
         got = normalise(getattr(jobs, name)(spark, sf001).collect())
         want = normalise(duck.sql(getattr(warehouse, name.upper() + "_SQL")).fetchall())
         assert sorted(got, key=repr) == sorted(want, key=repr), name
