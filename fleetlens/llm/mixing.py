@@ -48,9 +48,9 @@ def source_targets(sizes: list[tuple[str | None, int]], weights: tuple[float, ..
 def mixed(
     docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0, row: str = "row_number"
 ) -> DataFrame:
-    """How often the mix takes each row of `docs` (source, text and the row number column `row`).
+    """How often the mix takes each row of `docs` (doc_id, source, text and the row number column `row`).
 
-    Returns the row number, size (words), source_size, target (of the source, in words) and repeats.
+    Returns the row number, doc_id, size (words), source_size, target (of the source, in words) and repeats.
     A source whose target is r times its size takes every document floor(r) times and those below
     its threshold once more; the words taken fall short of the target by less than one document.
 
@@ -62,7 +62,7 @@ def mixed(
     bits = BITS * LEVELS
     rows = stored(
         docs.select(
-            F.col(row).alias("row"), F.col("source").alias("origin"), word_count("text").alias("size"),
+            F.col(row).alias("row"), "doc_id", F.col("source").alias("origin"), word_count("text").alias("size"),
             F.shiftrightunsigned(F.xxhash64(F.col(row)), 64 - bits).alias("hash"),
         ),
         "mix-rows",
@@ -90,7 +90,7 @@ def mixed(
     plan = _by_source(docs, "source_size bigint, target double, times int, threshold bigint", sizes, targets, times, edge)
     once_more = (F.col("hash") < F.col("threshold")).cast("int")
     return rows.join(plan, F.col("origin").eqNullSafe(F.col("name"))).select(
-        F.col("row").alias(row), "size", "source_size", "target", (F.col("times") + once_more).alias("repeats")
+        F.col("row").alias(row), "doc_id", "size", "source_size", "target", (F.col("times") + once_more).alias("repeats")
     )
 
 

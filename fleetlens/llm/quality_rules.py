@@ -10,6 +10,7 @@ the median and quartiles over all documents of that language.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -126,8 +127,8 @@ def script(text: Column) -> Column:
 
 
 FIGURES = {
-    "chars_per_token": "word_chars / n_tokens",
-    "byte_share": "n_byte_tokens / n_tokens",
+    "chars_per_token": "word_chars / nullif(n_tokens, 0)",
+    "byte_share": "n_byte_tokens / nullif(n_tokens, 0)",
     "token_entropy": "token_entropy / log2(n_tokens + 1)",
 }
 
@@ -171,9 +172,7 @@ def judged(docs: DataFrame, vocabulary_path: str, band_width: float = BAND_WIDTH
 
 
 def _within(expression: str, out: str) -> str:
-    for name in ["word_chars", "n_byte_tokens", "n_tokens", "token_entropy"]:
-        expression = expression.replace(name, f"`{out}`.{name}")
-    return expression
+    return re.sub("word_chars|n_byte_tokens|n_tokens|token_entropy", lambda m: f"`{out}`.{m[0]}", expression)
 
 
 def _band(quartiles: list[float], width: float) -> tuple[float, float]:

@@ -58,6 +58,16 @@ def with_row_numbers(df: DataFrame, column: str = "row_number") -> DataFrame:
     return placed.join(files, file).select(*keep, (F.col(first) + F.col(at)).alias(column))
 
 
+def labelled_sample(labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """At most `rows` pairs of doc_id and 0/1 label, by hash of doc_id, ready to send to every task.
+
+    Rows without a doc_id or a label are left out; of repeated doc_ids the largest label counts.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias(label))
+    return F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of a graph whose edges are pairs of bigint columns (a, b).
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.rows import labelled_sample
+
 EXAMPLES = 8_000
 VOCABULARY = 2_000
 NEIGHBOURS = 15
@@ -136,14 +138,14 @@ class Index:
         return memory[key]
 
 
-def fit(labelled: DataFrame, examples: int = EXAMPLES, vocabulary: int = VOCABULARY) -> Index:
-    """Index a sample of `labelled` (doc_id, text, toxic): at most `examples` rows, by hash of doc_id.
+def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, vocabulary: int = VOCABULARY) -> Index:
+    """Index `examples` labelled texts at most: rows of `labels` (doc_id, toxic) with their `docs` (doc_id, text).
 
     Rows whose doc_id or label is NULL are no examples, and equal texts count once, so that copies do
     not make all their words look toxic.
     """
-    rows = labelled.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(examples).toArrow()
+    sample = labelled_sample(labels, "toxic", examples)
+    sample = docs.select("doc_id", "text").join(sample, "doc_id").toArrow().sort_by("doc_id")
     texts, labels, ids = (sample[c].to_pylist() for c in ("text", "toxic", "doc_id"))
     first = list({(t, y): i for i, (t, y) in reversed(list(enumerate(zip(texts, labels))))}.values())
     return Index([texts[i] for i in first], [labels[i] for i in first], [ids[i] for i in first], vocabulary)
