@@ -129,7 +129,7 @@ def script(text: Column) -> Column:
 FIGURES = {
     "chars_per_token": "word_chars / nullif(n_tokens, 0)",
     "byte_share": "n_byte_tokens / nullif(n_tokens, 0)",
-    "token_entropy": "token_entropy / log2(n_tokens + 1)",
+    "token_entropy": "token_entropy / nullif(log2(n_tokens + 1), 0)",
 }
 
 
