@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import decontamination, html_text, mixing, ngram_join, pii, quality_rules, resampling, sharding, toxicity, warc
-from fleetlens.llm.rows import labelled_sample, with_row_numbers
+from fleetlens.llm.rows import labelled_sample, stored, with_row_numbers
 from fleetlens.session import run_folder
 from fleetlens.sources.tables import table_path
 
@@ -64,7 +64,7 @@ def page_captures(spark: SparkSession, base: str) -> DataFrame:
     """Write all pages as WARC archives, read them back, and list what each page's capture holds."""
     path = run_folder(spark, "page-archives")
     warc.write_archives(_table(spark, base, "pages"), path)
-    found = warc.captures(warc.read_records(spark, path, payloads=False))
+    found = warc.captures(stored(warc.read_records(spark, path, payloads=False), "page-records"))
     fields = F.col("metadata.block").cast("string")
     found = found.select(
         "capture_id", F.nullif(F.regexp_extract(fields, r"(?m)^page-id: (-?[0-9]+)\r?$", 1), F.lit("")).cast("bigint").alias("page_id"),
