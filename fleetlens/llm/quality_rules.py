@@ -67,12 +67,11 @@ def measure_words(words: W.Words, model, is_byte: np.ndarray) -> list[np.ndarray
 
     breaks = np.flatnonzero(words.data == 0x0A)
     starts = np.unique(np.r_[words.offsets[:-1], breaks + 1])
-    ends = np.unique(np.r_[words.offsets[1:], breaks])
-    starts, ends = starts[starts < len(words.data)], ends
-    ends = ends[np.searchsorted(ends, starts)]
-    worded = np.searchsorted(words.start, starts) < np.searchsorted(words.start, ends)
-    starts, ends = starts[worded], ends[worded]
+    starts = starts[starts < len(words.data)]
     line_text = np.searchsorted(words.offsets, starts, side="right") - 1
+    ends = np.minimum(words.offsets[line_text + 1], np.r_[breaks, len(words.data)][np.searchsorted(breaks, starts)])
+    worded = np.searchsorted(words.start, starts) < np.searchsorted(words.start, ends)
+    starts, ends, line_text = starts[worded], ends[worded], line_text[worded]
     _, again = _repeats(line_text, W.span_hashes(words.data, starts, ends))
 
     grams, at = W.ngrams(words, hashes, 3)
