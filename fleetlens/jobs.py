@@ -39,6 +39,11 @@ def expiring_licenses(spark: SparkSession, base: str, as_of: dt.date | None = No
     return reports.expiring_licenses(t.drivers, _as_of(t, as_of), days)
 
 
+def maintenance_due(spark: SparkSession, base: str, as_of: dt.date | None = None, days: int = 30) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.maintenance_due(t.vehicle_maintenance, t.vehicles, _as_of(t, as_of), days)
+
+
 def trips_by_status(spark: SparkSession, base: str) -> DataFrame:
     return reports.trips_by_status(Tables(spark, base).trips)
 
@@ -436,6 +441,12 @@ def detect_route_deviation(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def route_deviation_by_route(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    found = telemetry.detect_route_deviation(telemetry.unique_pings(t.vehicle_pings), t.route_waypoints)
+    return telemetry.route_deviation_by_route(found, t.routes)
+
+
 def deviation_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Run the alerting stream over all pings; return the alert history it stored."""
     folder = run_folder(spark, "alerts")

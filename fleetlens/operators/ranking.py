@@ -1,11 +1,9 @@
 """Distributed global ranking.
 
-``rank() OVER (ORDER BY x)`` without ``PARTITION BY`` pulls every row into one
-task. ``global_rank`` ranks across the whole table without that: rows are
-range-partitioned on the ordering value (equal values always land in the same
-partition, so ties never straddle two tasks), each partition ranks its own rows,
-and a per-partition row count — one small row per partition, so its broadcast
-is bounded by the partition count — gives each partition its offset.
+``rank() OVER (ORDER BY x)`` without ``PARTITION BY`` pulls every row into one task. ``global_rank``
+ranks the distinct values instead, each with its number of rows: they are range-partitioned once and
+stored, so that every later step sees the same partitions. A value shared by most rows is a single row
+there. The rows then look up the rank of their value.
 """
 
 from __future__ import annotations
@@ -13,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import checkpoint_dir
+
 _TMP = "__rank_"
 
 
@@ -22,37 +22,25 @@ def global_rank(
     out: str = "rank",
     ascending: bool = True,
     nulls_last: bool = True,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = SQL ``RANK()`` over the whole table ordered by ``value``.
 
     Ties share a rank and leave gaps; NULLs tie with each other and sort last
     (or first) as asked.
     """
-    v = F.col(value)
-    null_rank = v.isNull().cast("int") if nulls_last else v.isNotNull().cast("int")
-    order = [F.col(f"{_TMP}null").asc(), v.asc() if ascending else v.desc()]
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (
-        df.withColumn(f"{_TMP}null", null_rank)
-        .repartitionByRange(n, *order)
-        .withColumn(f"{_TMP}pid", F.spark_partition_id())
-    )
-    offsets = (
-        ranged.groupBy(f"{_TMP}pid")
-        .agg(F.count(F.lit(1)).alias(f"{_TMP}cnt"))
-        .select(
-            f"{_TMP}pid",
-            F.coalesce(
-                F.sum(f"{_TMP}cnt").over(
-                    Window.orderBy(f"{_TMP}pid").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ).alias(f"{_TMP}off"),
-        )
+    v, n, part = F.col(f"{_TMP}value"), F.col(f"{_TMP}n"), F.col(f"{_TMP}part")
+    null_rank = v.isNull() if nulls_last else v.isNotNull()
+    order = [null_rank.asc(), v.asc() if ascending else v.desc()]
+    checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(F.col(value).alias(f"{_TMP}value")).agg(F.count(F.lit(1)).alias(f"{_TMP}n"))
+    ranged = counts.repartitionByRange(*order).withColumn(f"{_TMP}part", F.spark_partition_id()).checkpoint()
+    start = Window.unboundedPreceding
+    # One row per partition, so this window and the broadcast are bounded by the partition count.
+    offsets = ranged.groupBy(part).agg(F.sum(n).alias(f"{_TMP}size")).select(
+        part, F.coalesce(F.sum(f"{_TMP}size").over(Window.orderBy(part).rowsBetween(start, -1)), F.lit(0)).alias(f"{_TMP}offset")
     )
-    local = ranged.withColumn(f"{_TMP}local", F.rank().over(Window.partitionBy(f"{_TMP}pid").orderBy(*order)))
-    ranked = local.join(F.broadcast(offsets), f"{_TMP}pid").withColumn(
-        out, (F.col(f"{_TMP}local") + F.col(f"{_TMP}off")).cast("int")
+    local = F.coalesce(F.sum(n).over(Window.partitionBy(part).orderBy(*order).rowsBetween(start, -1)), F.lit(0))
+    ranks = ranged.withColumn(f"{_TMP}local", local).join(F.broadcast(offsets), f"{_TMP}part").select(
+        v, (F.col(f"{_TMP}local") + F.col(f"{_TMP}offset") + 1).alias(out)
     )
-    return ranked.drop(*[c for c in ranked.columns if c.startswith(_TMP)])
+    return df.join(ranks, F.col(value).eqNullSafe(v)).drop(v)

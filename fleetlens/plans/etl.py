@@ -242,7 +242,7 @@ def on_time_split(fact: DataFrame) -> DataFrame:
 
 
 def control_totals(fact_all: DataFrame, batch_id: int, run_time: dt.datetime) -> DataFrame:
-    """One control row totalling the whole fact table (all batches so far)."""
+    """One control row totalling the given fact rows."""
     return fact_all.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_deliveries"),
         F.sum(F.col("revenue_per_delivery").cast("decimal(15,2)")).cast("decimal(15,2)").alias("total_revenue"),
@@ -278,7 +278,8 @@ def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def read_control(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.schema(CONTROL_DDL).parquet(wh.control)
+    rows = spark.read.schema(CONTROL_DDL).parquet(wh.control)
+    return rows.select("batch_id", *[c for c in rows.columns if c != "batch_id"])
 
 
 def _fact_exists(spark: SparkSession, wh: Warehouse) -> bool:
@@ -310,16 +311,20 @@ def run_etl(
     try:
         median = median_of(kept, "minutes")
         fact = build_fact(kept, F.lit(median).cast("double"), batch_id)
-        fact.write.mode("overwrite").partitionBy("etl_batch_id").parquet(wh.fact)
+        fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "etl_batch_id"
+        ).parquet(wh.fact)
         try:
-            etl_dimensions(kept).write.mode("overwrite").partitionBy("dimension").parquet(wh.members)
+            etl_dimensions(kept).withColumn("etl_batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("etl_batch_id", "dimension").parquet(wh.members)
         except Exception:  # a failed dimension load does not stop the fact and totals
             log.exception("dimension load failed for batch %s", batch_id)
             errors += 1
         written = read_fact(spark, wh).filter(F.col("etl_batch_id") == batch_id)
         split = on_time_split(written).first()
         log.info("batch %s: %s on time, %s late", batch_id, split["on_time"], split["late"])
-        control_totals(read_fact(spark, wh), batch_id, run_time).write.mode("append").parquet(wh.control)
+        _write_control(spark, wh, written, batch_id, run_time)
         metrics = {
             "records_extracted": int(seen.get.get("n", 0)),
             "records_transformed": int(kept_obs.get.get("n", 0)),
@@ -374,17 +379,28 @@ def run_daily_increment(
         cands = cands.join(loaded, "delivery_id", "left_anti")
     cands = cands.checkpoint()
     median = median_of(cands, "minutes")
-    build_fact(cands, F.lit(median).cast("double"), batch_id).write.mode("overwrite").partitionBy(
+    build_fact(cands, F.lit(median).cast("double"), batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "etl_batch_id"
     ).parquet(wh.fact)
-    _write_control_for_batch(spark, wh, batch_id, run_time)
-    return read_fact(spark, wh).filter(F.col("etl_batch_id") == batch_id)
+    written = read_fact(spark, wh).filter(F.col("etl_batch_id") == batch_id)
+    _write_control(spark, wh, written, batch_id, run_time)
+    return written
 
 
-def _write_control_for_batch(spark: SparkSession, wh: Warehouse, batch_id: int, run_time: dt.datetime) -> None:
-    """Keep one control row per batch: the batch's control partition is replaced, after the fact write."""
-    row = control_totals(read_fact(spark, wh), batch_id, run_time).checkpoint()
-    row.write.mode("overwrite").partitionBy("batch_id").parquet(wh.path("control_by_batch"))
+def _write_control(spark: SparkSession, wh: Warehouse, fact: DataFrame, batch_id: int, run_time: dt.datetime) -> None:
+    """Write the control row of a batch: totals of all batches so far, from the stored totals of each.
+
+    `fact` holds the batch's own rows. Only these are read again; a replay replaces the batch's row.
+    """
+    mode = {"partitionOverwriteMode": "dynamic"}
+    own = control_totals(fact, batch_id, run_time)
+    own.write.mode("overwrite").options(**mode).partitionBy("batch_id").parquet(wh.path("batch_totals"))
+    sums = [c for c in own.columns if c not in ("batch_id", "extraction_date")]
+    every = spark.read.schema(own.schema).parquet(wh.path("batch_totals"))
+    row = every.agg(*[F.sum(c).cast(own.schema[c].dataType).alias(c) for c in sums]).select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(run_time).cast("timestamp_ntz").alias("extraction_date"), *sums
+    )
+    row.write.mode("overwrite").options(**mode).partitionBy("batch_id").parquet(wh.control)
 
 
 def backfill_days(
@@ -405,8 +421,7 @@ def backfill_days(
     cands = day_candidates(deliveries, trips).withColumn("day_batch", date_key("arrival_day").cast("bigint"))
     medians = median_by(cands, ["day_batch"], "minutes", "day_median")
     fact = build_fact(cands.join(medians, "day_batch"), F.col("day_median"), F.col("day_batch"))
-    n = spark.sparkContext.defaultParallelism
-    fact.repartitionByRange(n, "etl_batch_id").write.mode("overwrite").partitionBy("etl_batch_id").parquet(wh.fact)
+    fact.repartitionByRange("etl_batch_id", "delivery_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("etl_batch_id").parquet(wh.fact)
     snapshot_dimensions(read_fact(spark, wh), wh, run_time)
     return read_fact(spark, wh)
 
@@ -455,7 +470,7 @@ def snapshot_dimensions(fact: DataFrame, wh: Warehouse, run_time: dt.datetime) -
         F.when(F.col("dimension") != "route", F.lit(ETL_MEMBER_STATUS)).alias("status"),
         F.lit(run_time).cast("timestamp_ntz").alias("snapshot_time"),
     )
-    snap.write.mode("overwrite").partitionBy("etl_batch_id").parquet(wh.path("dimension_snapshots"))
+    snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("etl_batch_id").parquet(wh.path("dimension_snapshots"))
 
 
 def read_as_of(

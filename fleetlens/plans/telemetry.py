@@ -18,6 +18,8 @@ DEFAULT_SPEED_KMH = 60.0
 # Distance from the nearest waypoint beyond which a vehicle has left its route, km.
 DEVIATION_THRESHOLD_KM = 5.0
 ALERT_TYPE = "ROUTE_DEVIATION"
+# Longest travel time that gets an estimate: 1,000 years.
+MAX_HOURS = 8_766_000.0
 
 
 def _point_incomplete(p: Column) -> Column:
@@ -91,7 +93,9 @@ def estimate_eta(pings: DataFrame) -> DataFrame:
     km = planar_km(loc, dest)
     speed = F.coalesce(F.col("current_speed_kmh"), F.lit(DEFAULT_SPEED_KMH))
     moving = ok & (speed > 0)
-    hours = km / speed
+    # Near standstill the arrival lies beyond any calendar; such a ping gets no estimate.
+    hours = km / F.when(speed > 0, speed)
+    moving = moving & (hours < MAX_HOURS)
     return pings.select(
         "event_id",
         "vehicle_id",
@@ -196,6 +200,28 @@ DEVIATION_COLUMNS = [
 ]
 
 
+def route_deviation_by_route(deviations: DataFrame, routes: DataFrame) -> DataFrame:
+    """Deviated pings per route and UTC day, most first, to find the routes that drivers leave most.
+
+    Takes evaluated pings from :func:`detect_route_deviation`. Distinct vehicles are counted after a
+    map-side aggregate, so a route with most of the pings does not reach one task as raw rows.
+    """
+    off = F.col("is_deviated")
+    per_day = deviations.filter(F.col("status_code") == 200).groupBy(
+        "route_id", F.to_date(F.to_utc_timestamp("_ts", F.current_timezone())).alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("pings"),
+        F.count_if(off).alias("deviated_pings"),
+        F.countDistinct(F.when(off, F.col("vehicle_id"))).alias("vehicles"),
+        F.max(F.when(off, F.col("deviation_km"))).alias("max_deviation_km"),
+    )
+    codes = routes.groupBy("route_id").agg(F.min("route_code").alias("route_code"))
+    return per_day.join(codes, "route_id", "left").select(
+        "route_id", "day", "route_code", "pings", "deviated_pings",
+        (F.col("deviated_pings") / F.col("pings")).alias("deviated_share"), "vehicles", "max_deviation_km",
+    ).orderBy(F.desc("deviated_pings"), "route_id", "day")
+
+
 def alert_id(event_id: Column) -> Column:
     """Alert id derived from the event id alone, the same on every run."""
     return F.concat(F.lit("ALERT-"), event_id.cast("string"))

@@ -119,10 +119,12 @@ def dim_time(spark: SparkSession) -> DataFrame:
         F.lit(0).alias("second"),
         F.when(h < 6, "Madrugada").when(h < 12, "Mañana").when(h < 18, "Tarde").otherwise("Noche").alias("time_of_day"),
         F.format_string("%02d:%02d", h, F.col("minute")).alias("hour_24"),
-        F.format_string("%02d:%02d", F.when(h % 12 == 0, 12).otherwise(h % 12), F.col("minute")).alias("hour_12"),
+        F.format_string(
+            "%02d:%02d %s", F.when(h % 12 == 0, 12).otherwise(h % 12), F.col("minute"), F.when(h < 12, "AM").otherwise("PM")
+        ).alias("hour_12"),
         F.when(h < 12, "AM").otherwise("PM").alias("am_pm"),
         ((h >= 8) & (h < 18)).alias("is_business_hour"),
-        F.when((h >= 6) & (h < 14), "Mañana").when((h >= 14) & (h < 22), "Tarde").otherwise("Noche").alias("shift"),
+        F.when((h >= 6) & (h < 14), "Turno 1").when((h >= 14) & (h < 22), "Turno 2").otherwise("Turno 3").alias("shift"),
     )
 
 
@@ -366,7 +368,8 @@ def fact_full(
     )
     x = point_in_time(x, driver_versions, "driver_id", "departure_date", ["driver_key"])
     hours = round_half_even(F.col("minutes") / 60.0, 2)
-    delay = F.greatest(F.lit(0.0), F.col("minutes") - F.lit(60.0) * F.col("estimated_duration_hours").cast("double"))
+    over = F.col("minutes") - F.lit(60.0) * F.col("estimated_duration_hours").cast("double")
+    delay = F.when(over.isNotNull(), F.greatest(F.lit(0.0), over))
     return x.select(
         F.col("delivery_id").alias("delivery_key"),
         date_key("arrival_datetime").alias("date_key"),

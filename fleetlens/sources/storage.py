@@ -67,15 +67,13 @@ def append_by_day(trips: DataFrame, deliveries: DataFrame, trips_path: str, deli
     NULL ``load_day``.
     """
     day = F.to_date("departure_datetime")
-    n = trips.sparkSession.sparkContext.defaultParallelism
-    # Range-partitioning on the day keeps each task to a few adjacent days, so each
-    # day's batch lands in few files however many tasks write.
-    trips.withColumn("load_day", day).repartitionByRange(n, "load_day").write.mode("append").partitionBy(
+    # Ranges of day and id keep a day in few files, and still spread a large day over several tasks.
+    trips.withColumn("load_day", day).repartitionByRange("load_day", "trip_id").write.mode("append").partitionBy(
         "load_day"
     ).parquet(trips_path)
     trip_days = trips.select("trip_id", day.alias("load_day")).dropDuplicates(["trip_id"])
     deliveries.join(trip_days, "trip_id", "left").select(*deliveries.columns, "load_day").repartitionByRange(
-        n, "load_day"
+        "load_day", "delivery_id"
     ).write.mode("append").partitionBy("load_day").parquet(deliveries_path)
 
 
@@ -92,7 +90,10 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     # NULL is written as the token \N (as in PostgreSQL COPY), so it stays apart from the empty string.
+    # A text that starts with a backslash gets a second one, so it cannot be taken for that token.
     "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
@@ -102,11 +103,19 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH
 
 def archive_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header; NULL is written as \\N and the empty string as ""."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    marked = [
+        F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c) if kind == "string" else F.col(c)
+        for c, kind in df.dtypes
+    ]
+    df.select(*marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_archive(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.schema(schema(name)).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema(name)).options(**CSV_OPTIONS).csv(path)
+    return df.select(*[
+        F.when(F.startswith(c, F.lit("\\")), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)).alias(c) if kind == "string" else F.col(c)
+        for c, kind in df.dtypes
+    ])
 
 
 def archive_json(df: DataFrame, path: str) -> None:
@@ -139,17 +148,16 @@ def stage_raw(lines: DataFrame, load_timestamp: dt.datetime) -> DataFrame:
 # ---------------------------------------------------------------- layouts
 
 
-def write_trip_layout(trips: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_trip_layout(trips: DataFrame, path: str) -> None:
     """Trips partitioned by departure month ('YYYY-MM') and sorted by departure time within files.
 
     Range-partitioning on the departure time gives each task a contiguous slice
     of time, so a month spreads over several tasks instead of one, and every
     file covers a narrow, sorted time range that Parquet statistics can skip.
     """
-    n = partitions or trips.sparkSession.sparkContext.defaultParallelism
     (
         trips.withColumn("departure_month", F.date_format("departure_datetime", "yyyy-MM"))
-        .repartitionByRange(n, "departure_datetime")
+        .repartitionByRange("departure_datetime")
         .sortWithinPartitions("departure_datetime")
         .write.mode("overwrite")
         .partitionBy("departure_month")
@@ -167,12 +175,11 @@ def write_delivery_buckets(spark: SparkSession, deliveries: DataFrame, table: st
     ).saveAsTable(table)
 
 
-def write_delivered_subset(deliveries: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_delivered_subset(deliveries: DataFrame, path: str) -> None:
     """Completed deliveries, once each, range-ordered by delivery time and sorted within files."""
     done = deliveries.filter(
         (F.col("delivery_status") == "delivered") & F.col("delivered_datetime").isNotNull()
     ).dropDuplicates(["delivery_id"])
-    n = partitions or deliveries.sparkSession.sparkContext.defaultParallelism
-    done.repartitionByRange(n, "delivered_datetime").sortWithinPartitions("delivered_datetime").write.mode(
+    done.repartitionByRange("delivered_datetime").sortWithinPartitions("delivered_datetime").write.mode(
         "overwrite"
     ).parquet(path)
