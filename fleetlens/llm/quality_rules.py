@@ -108,7 +108,7 @@ def measures(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ",token_entropy:double>")
     def measured(texts: pa.Array) -> pa.Array:
-        found = [measure_words(words, *_vocabulary(vocabulary)) for _, _, words in W.blocks(texts, 4 << 20)]
+        found = [measure_words(words, *_vocabulary(vocabulary)) for _, _, words in W.blocks(texts)]
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0)] * len(names)
         kinds = [pa.int64()] * len(COUNTS) + [pa.float64()]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
