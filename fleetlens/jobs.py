@@ -9,6 +9,7 @@ shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -199,8 +200,7 @@ def etl_daily_load(
 def etl_dimensions(spark: SparkSession, base: str) -> DataFrame:
     """Dimension members derived from the kept rows of one run."""
     t = Tables(spark, base)
-    kept = etl.derive_kpis(etl.extract(t.deliveries, t.trips, etl.FACT_SOURCE_COLUMNS)).filter(etl.quality_rule())
-    return etl.etl_dimensions(kept)
+    return etl.etl_dimensions(_kept(t))
 
 
 def on_time_split(spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID) -> DataFrame:
@@ -274,15 +274,25 @@ def dim_driver(spark: SparkSession, base: str, as_of: dt.date | None = None) ->
     return warehouse.dim_driver(t.drivers, t.trips, t.deliveries, _as_of(t, as_of))
 
 
+def driver_performance_history(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    versions = warehouse.driver_scd2(t.drivers, t.driver_changes).checkpoint()
+    return warehouse.driver_performance_history(versions, t.trips, t.deliveries, _as_of(t, as_of))
+
+
+def dim_date(spark: SparkSession, base: str) -> DataFrame:
+    """The calendar of the fact's arrival dates with the holidays."""
+    t = Tables(spark, base)
+    return warehouse.calendar_of(spark, _kept(t), t.holidays)
+
+
 def dim_route(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.dim_route(Tables(spark, base).routes)
 
 
 def dim_customer(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return warehouse.dim_customer(t.deliveries, t.trips, t.routes, t.customer_accounts).select(
-        *warehouse.CUSTOMER_DIM_COLUMNS
-    )
+    return warehouse.dim_customer(t.deliveries, t.trips, t.routes, t.customer_accounts)
 
 
 def dimension_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -316,44 +326,64 @@ def driver_scd2_merge(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/snapshot=1").select(*warehouse.DRIVER_VERSION_COLUMNS)
 
 
-def _star(spark: SparkSession, base: str, as_of: dt.date | None, batch_id: int, run_time: dt.datetime | None):
+def _star(spark: SparkSession, base: str, as_of: dt.date | None = None, batch_id: int = DEFAULT_BATCH_ID,
+          run_time: dt.datetime | None = None) -> tuple[dict[str, DataFrame], str]:
+    """The star of the tables under ``base`` in a new database, and the name of that database."""
     t = Tables(spark, base)
-    run_folder(spark, "star")
-    return warehouse.build_star(spark, t, _as_of(t, as_of), batch_id, run_time or dt.datetime.now())
+    folder = run_folder(spark, "star")
+    db = _db_name(folder)
+    return warehouse.build_star(spark, t, _as_of(t, as_of), batch_id, run_time or dt.datetime.now(), db, folder), db
 
 
 def fact_full(spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID,
               run_time: dt.datetime | None = None) -> DataFrame:
-    return _star(spark, base, None, batch_id, run_time)["fact_deliveries"].select(*warehouse.FACT_FULL_COLUMNS)
+    star, _ = _star(spark, base, None, batch_id, run_time)
+    return star[warehouse.FACT].select(*warehouse.FACT_FULL_COLUMNS)
 
 
 def sales_view(spark: SparkSession, base: str) -> DataFrame:
-    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
-    return warehouse.sales_view(s["fact_deliveries"], s["dim_date"], s["dim_customer"])
+    return warehouse.sales_view(_star(spark, base)[0])
 
 
 def operations_view(spark: SparkSession, base: str) -> DataFrame:
-    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
-    return warehouse.operations_view(
-        s["fact_deliveries"], s["dim_date"], s["dim_time"], s["dim_vehicle"], s["dim_driver"], s["dim_route"],
-        s["dim_customer"],
-    )
+    return warehouse.operations_view(_star(spark, base)[0])
 
 
 def star_schema_build(spark: SparkSession, base: str, as_of: dt.date | None = None,
                       batch_id: int = DEFAULT_BATCH_ID, run_time: dt.datetime | None = None) -> DataFrame:
     """Build and write the whole star as catalog tables; return rows written per table."""
-    s = _star(spark, base, as_of, batch_id, run_time)
-    folder = run_folder(spark, "star")
-    return warehouse.write_star(spark, s, _db_name(folder), folder)
+    star, db = _star(spark, base, as_of, batch_id, run_time)
+    warehouse.write_table(spark, db, warehouse.FACT, star[warehouse.FACT])
+    return warehouse.row_counts(warehouse.read_star(spark, db))
+
+
+def star_refresh(spark: SparkSession, base: str, cutoff: dt.date = dt.date(2024, 2, 1)) -> DataFrame:
+    """Build the dimensions as of ``cutoff``, refresh the star with all later data, and list every member's keys."""
+    t = Tables(spark, base)
+    as_of = _as_of(t, None)
+    earlier = SimpleNamespace(
+        routes=t.routes,
+        trips=t.trips,
+        customer_accounts=t.customer_accounts,
+        vehicle_maintenance=t.vehicle_maintenance,
+        vehicles=t.vehicles.filter(F.col("acquisition_date") < F.lit(cutoff)),
+        drivers=t.drivers.filter(F.col("hire_date") < F.lit(cutoff)),
+        driver_changes=t.driver_changes.filter(F.col("effective_date") < F.lit(cutoff)),
+        deliveries=t.deliveries.filter(F.col("scheduled_datetime") < F.lit(cutoff)),
+    )
+    first, second = run_folder(spark, "star"), run_folder(spark, "star")
+    before = warehouse.build_dimensions(spark, earlier, as_of, _db_name(first), first)
+    db = _db_name(second)
+    after = warehouse.build_star(spark, t, as_of, DEFAULT_BATCH_ID, dt.datetime.now(), db, second, previous=before)
+    warehouse.write_table(spark, db, warehouse.FACT, after[warehouse.FACT])
+    warehouse.require_known_keys(warehouse.read_star(spark, db))
+    return warehouse.refreshed_members(before, after)
 
 
 def star_constraint_check(spark: SparkSession, base: str) -> DataFrame:
     """Key checks on the star as written."""
-    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
-    folder = run_folder(spark, "star")
-    db = _db_name(folder)
-    warehouse.write_star(spark, s, db, folder)
+    star, db = _star(spark, base)
+    warehouse.write_table(spark, db, warehouse.FACT, star[warehouse.FACT])
     return warehouse.constraint_check(warehouse.read_star(spark, db))
 
 
@@ -365,14 +395,8 @@ def warehouse_setup(spark: SparkSession, base: str) -> DataFrame:
 
 def role_dataset_publish(spark: SparkSession, base: str) -> DataFrame:
     """Publish the sales and operations views as separate datasets (twice: the second replaces the first)."""
-    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
-    views = {
-        "SALES_ANALYST": warehouse.sales_view(s["fact_deliveries"], s["dim_date"], s["dim_customer"]),
-        "OPERATIONS_ANALYST": warehouse.operations_view(
-            s["fact_deliveries"], s["dim_date"], s["dim_time"], s["dim_vehicle"], s["dim_driver"], s["dim_route"],
-            s["dim_customer"],
-        ),
-    }
+    star, _ = _star(spark, base)
+    views = {"SALES_ANALYST": warehouse.sales_view(star), "OPERATIONS_ANALYST": warehouse.operations_view(star)}
     folder = run_folder(spark, "published")
     db = _db_name(folder)
     warehouse.publish_role_datasets(spark, views, db, folder, "1")
@@ -396,8 +420,37 @@ def daily_delivery_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_delay_summary(spark: SparkSession, base: str) -> DataFrame:
-    s = _star(spark, base, None, DEFAULT_BATCH_ID, None)
-    return kpis.route_delay_summary(s["fact_deliveries"], s["dim_route"])
+    star, _ = _star(spark, base)
+    return kpis.route_delay_summary(star[warehouse.FACT], star["dim_route"])
+
+
+def customer_segment_margin(spark: SparkSession, base: str) -> DataFrame:
+    star, _ = _star(spark, base)
+    return kpis.customer_segment_margin(star[warehouse.FACT], star["dim_customer"])
+
+
+def route_profitability(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return kpis.route_profitability(t.routes, t.trips, t.deliveries)
+
+
+def _kept(t: Tables) -> DataFrame:
+    """The delivery rows that the ETL keeps, with their figures."""
+    return etl.derive_kpis(etl.extract(t.deliveries, t.trips, etl.FACT_SOURCE_COLUMNS)).filter(etl.quality_rule())
+
+
+def on_time_trend(spark: SparkSession, base: str, limit_minutes: float = kpis.ON_TIME_LIMIT_MINUTES) -> DataFrame:
+    return kpis.on_time_trend(_kept(Tables(spark, base)), limit_minutes)
+
+
+def shift_workload(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return kpis.shift_workload(t.trips, t.deliveries)
+
+
+def holiday_impact(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return kpis.holiday_impact(spark, t.deliveries, t.holidays)
 
 
 def driver_scorecard(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
@@ -411,8 +464,8 @@ def driver_scorecard(spark: SparkSession, base: str, as_of: dt.date | None = Non
 def delivery_latest_status(spark: SparkSession, base: str) -> DataFrame:
     """Run the status-update stream over the whole update feed; return the status store it keeps."""
     folder = run_folder(spark, "delivery_status")
-    streams.delivery_status_stream(spark, base, f"{folder}/log", f"{folder}/checkpoint")
-    return streams.read_delivery_status(spark, f"{folder}/log")
+    streams.delivery_status_stream(spark, base, f"{folder}/state", f"{folder}/checkpoint")
+    return streams.read_delivery_status(spark, f"{folder}/state")
 
 
 def verify_deliveries(spark: SparkSession, base: str) -> DataFrame:
@@ -431,7 +484,25 @@ def estimate_eta(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vehicle_latest_state(spark: SparkSession, base: str) -> DataFrame:
-    return telemetry.vehicle_latest_state(Tables(spark, base).vehicle_pings)
+    """Run the vehicle state stream over all pings; return the state table it keeps."""
+    folder = run_folder(spark, "vehicle_state")
+    streams.vehicle_state_stream(spark, base, f"{folder}/state", f"{folder}/checkpoint")
+    return streams.read_vehicle_state(spark, f"{folder}/state")
+
+
+def active_trip_board(spark: SparkSession, base: str) -> DataFrame:
+    """The dispatch board, read from the stored states of vehicles and deliveries."""
+    t = Tables(spark, base)
+    return telemetry.active_trip_board(
+        t.trips, t.routes, t.deliveries, vehicle_latest_state(spark, base), delivery_latest_status(spark, base)
+    )
+
+
+def deviation_incidents(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return telemetry.deviation_incidents(
+        telemetry.detect_route_deviation(telemetry.unique_pings(t.vehicle_pings), t.route_waypoints)
+    )
 
 
 def detect_route_deviation(spark: SparkSession, base: str) -> DataFrame:

@@ -311,9 +311,7 @@ def run_etl(
     try:
         median = median_of(kept, "minutes")
         fact = build_fact(kept, F.lit(median).cast("double"), batch_id)
-        fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "etl_batch_id"
-        ).parquet(wh.fact)
+        _write_fact(fact, wh, batch_id, empty=median is None)
         try:
             etl_dimensions(kept).withColumn("etl_batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
@@ -365,9 +363,10 @@ def run_daily_increment(
     """Load one arrival day as batch ``batch_id``, skipping deliveries already in other batches.
 
     Replaying the same day and batch id rewrites only that batch's partition
-    with the same rows. The candidates are checkpointed to the shared
-    checkpoint folder before the write, which cuts their lineage from the
-    fact table they are checked against.
+    with the same rows. The fact is searched only between the day's smallest
+    and largest delivery id; its files are sorted by id, so Parquet skips the
+    rest. The new rows are checkpointed before the write, which cuts their
+    lineage from the fact table they are checked against.
     """
     run_time = run_time or dt.datetime.now()
     lo = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
@@ -375,18 +374,34 @@ def run_daily_increment(
     day_trips = trips.filter((F.col("arrival_datetime") >= lo) & (F.col("arrival_datetime") < hi))
     cands = derive_kpis(extract(deliveries, day_trips, FACT_SOURCE_COLUMNS)).filter(quality_rule())
     if _fact_exists(spark, wh):
-        loaded = read_fact(spark, wh).filter(F.col("etl_batch_id") != batch_id).select("delivery_id")
-        cands = cands.join(loaded, "delivery_id", "left_anti")
+        cands = cands.checkpoint()
+        cands = cands.join(_loaded_ids(spark, wh, cands, batch_id), "delivery_id", "left_anti")
     cands = cands.checkpoint()
     median = median_of(cands, "minutes")
-    build_fact(cands, F.lit(median).cast("double"), batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "etl_batch_id"
-    ).parquet(wh.fact)
+    _write_fact(build_fact(cands, F.lit(median).cast("double"), batch_id), wh, batch_id, empty=median is None)
     written = read_fact(spark, wh).filter(F.col("etl_batch_id") == batch_id)
     _write_control(spark, wh, written, batch_id, run_time)
     return written
 
 
+def _loaded_ids(spark: SparkSession, wh: Warehouse, cands: DataFrame, batch_id: int) -> DataFrame:
+    """Delivery ids that other batches hold, within the id range of ``cands``."""
+    span = cands.agg(F.min("delivery_id").alias("first"), F.max("delivery_id").alias("last")).first()
+    return read_fact(spark, wh).filter(
+        F.col("delivery_id").between(F.lit(span["first"]), F.lit(span["last"])) & (F.col("etl_batch_id") != batch_id)
+    ).select("delivery_id")
+
+
+def _write_fact(fact: DataFrame, wh: Warehouse, batch_id: int, empty: bool) -> None:
+    """Replace the fact rows of one batch. Without rows, its partition is emptied."""
+    if empty:
+        fact.drop("etl_batch_id").write.mode("overwrite").parquet(f"{wh.fact}/etl_batch_id={batch_id}")
+        return
+    fact.sortWithinPartitions("etl_batch_id", "delivery_id").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("etl_batch_id").parquet(wh.fact)
+
+
 def _write_control(spark: SparkSession, wh: Warehouse, fact: DataFrame, batch_id: int, run_time: dt.datetime) -> None:
     """Write the control row of a batch: totals of all batches so far, from the stored totals of each.
 

@@ -8,7 +8,7 @@ event gets a ``status_code``: 400 for a bad request, 404 for an unknown key,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import is_missing_id, planar_km, round_half_even
@@ -36,7 +36,7 @@ def _plus_hours_to_second(ts: Column, hours: Column) -> Column:
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
-    """Per ``keys``, the ``values`` of the row that is last by ``order`` (a hash aggregate, map-side combined)."""
+    """Per ``keys``, the ``values`` of the row that is last by ``order``, combined before the shuffle."""
     picked = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(o) for o in order]))
     return df.groupBy(*keys).agg(picked.alias("__last")).select(*keys, *[F.col(f"__last.{v}").alias(v) for v in values])
 
@@ -119,13 +119,13 @@ def unique_pings(pings: DataFrame) -> DataFrame:
 
 
 def vehicle_latest_state(pings: DataFrame) -> DataFrame:
-    """Latest evaluated ping per vehicle by ``ts``, then ``event_id``: position, destination, distance, ETA, speed."""
+    """Latest evaluated ping per vehicle by ``ts``, then ``event_id``: position, destination, distance, ETA, speed, id."""
     ok = estimate_eta(pings).filter(F.col("status_code") == 200)
     latest = latest_by(
         ok.withColumnRenamed("_ts", "ts"),
         ["vehicle_id"],
         ["ts", "event_id"],
-        ["ts", "_loc", "_dest", "distance_km", "eta", "speed_kmh"],
+        ["ts", "_loc", "_dest", "distance_km", "eta", "speed_kmh", "event_id"],
     )
     return latest.select(
         "vehicle_id",
@@ -135,6 +135,7 @@ def vehicle_latest_state(pings: DataFrame) -> DataFrame:
         F.col("distance_km").alias("distance_remaining_km"),
         "eta",
         F.col("speed_kmh").alias("current_speed_kmh"),
+        "event_id",
     )
 
 
@@ -222,6 +223,81 @@ def route_deviation_by_route(deviations: DataFrame, routes: DataFrame) -> DataFr
     ).orderBy(F.desc("deviated_pings"), "route_id", "day")
 
 
+def deviation_incidents(deviations: DataFrame) -> DataFrame:
+    """Unbroken runs of deviated pings per vehicle, one incident each, from :func:`detect_route_deviation`.
+
+    Runs are found per vehicle and day, so a vehicle with most of the pings is spread over tasks. Only a
+    day's first and last run can continue on another day; these are joined up per vehicle.
+    """
+    slices = Window.partitionBy("vehicle_id", "day").orderBy("ts", "event_id")
+    pings = deviations.filter(F.col("status_code") == 200).select(
+        "vehicle_id", "event_id", F.col("_ts").alias("ts"), F.to_date("_ts").alias("day"), "route_id", "driver_id",
+        "deviation_km", F.coalesce("is_deviated", F.lit(False)).alias("off"),
+    )
+    turn = F.coalesce(F.col("off") != F.lag("off").over(slices), F.lit(True)).cast("int")
+    runs = (
+        pings.withColumn("turn", turn)
+        .withColumn("run", F.sum("turn").over(slices))
+        .groupBy("vehicle_id", "day", "run", "off")
+        .agg(
+            F.min(F.struct("ts", "event_id", "route_id", "driver_id")).alias("first"),
+            F.max(F.struct("ts", "event_id")).alias("last"),
+            F.count(F.lit(1)).alias("pings"),
+            F.max("deviation_km").alias("max_deviation_km"),
+        )
+        .withColumn("edge", (F.col("run") == 1) | (F.col("run") == F.max("run").over(Window.partitionBy("vehicle_id", "day"))))
+    )
+    by_time = Window.partitionBy("vehicle_id").orderBy("first")
+    continues = F.lag("off").over(by_time) & (F.lag("day").over(by_time) != F.col("day"))
+    edges = (
+        runs.filter("edge")
+        .withColumn("starts", (~F.coalesce(continues, F.lit(False))).cast("int"))
+        .withColumn("is_open", F.lead("day").over(by_time).isNull())
+        .withColumn("incident", F.sum("starts").over(by_time))
+        .filter("off")
+        .groupBy("vehicle_id", "incident")
+        .agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("pings").alias("pings"),
+            F.max("max_deviation_km").alias("max_deviation_km"), F.max("is_open").alias("is_open"),
+        )
+        .drop("incident")
+    )
+    inner = runs.filter("off AND NOT edge").select(*edges.columns[:-1], F.lit(False).alias("is_open"))
+    return edges.unionByName(inner).select(
+        "vehicle_id", F.col("first.event_id").alias("first_event_id"), F.col("last.event_id").alias("last_event_id"),
+        F.col("first.ts").alias("started_at"), F.col("last.ts").alias("ended_at"), "first.route_id", "first.driver_id",
+        "pings", "max_deviation_km", "is_open",
+    )
+
+
+# Delivery statuses after which nothing is left to do.
+CLOSED_STATUSES = ["delivered", "failed", "returned"]
+
+
+def active_trip_board(trips: DataFrame, routes: DataFrame, deliveries: DataFrame, vehicle_state: DataFrame,
+                      delivery_state: DataFrame) -> DataFrame:
+    """Every open trip with its vehicle's last known state and the deliveries still to make."""
+    open_trips = trips.filter(F.col("status") == "in_progress")
+    mine = deliveries.select("delivery_id", "trip_id", "delivery_status").join(open_trips.select("trip_id"), "trip_id").distinct()
+    known = delivery_state.select("delivery_id", "status", F.lit(True).alias("known"))
+    status = F.when(F.col("known"), F.col("status")).otherwise(F.col("delivery_status"))
+    counts = mine.join(known, "delivery_id", "left").groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("total_deliveries"),
+        F.count_if(F.coalesce(~status.isin(CLOSED_STATUSES), F.lit(True))).alias("open_deliveries"),
+    )
+    seen = vehicle_state.select(
+        "vehicle_id", F.col("timestamp").alias("last_seen"), "current_location", "distance_remaining_km", "eta"
+    )
+    return (
+        open_trips.join(routes.select("route_id", "route_code"), "route_id", "left")
+        .join(seen, "vehicle_id", "left")
+        .join(counts, "trip_id", "left")
+        .fillna(0, ["total_deliveries", "open_deliveries"])
+        .select("trip_id", "vehicle_id", "driver_id", "route_code", "departure_datetime", "last_seen",
+                "current_location", "distance_remaining_km", "eta", "total_deliveries", "open_deliveries")
+    )
+
+
 def alert_id(event_id: Column) -> Column:
     """Alert id derived from the event id alone, the same on every run."""
     return F.concat(F.lit("ALERT-"), event_id.cast("string"))

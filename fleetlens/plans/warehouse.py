@@ -9,6 +9,9 @@ here forces a broadcast of a table whose size grows with the data.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +26,6 @@ from fleetlens.functions.expressions import (
 )
 from fleetlens.functions.text import name_key
 from fleetlens.operators.median import median_of
-from fleetlens.operators.ranking import global_rank
 from fleetlens.operators.scd import VALID_FROM_START, VALID_TO_OPEN, assign_keys, point_in_time, scd2_merge
 from fleetlens.plans import etl
 from fleetlens.plans.reports import is_late
@@ -76,16 +78,21 @@ def _full_name() -> F.Column:
 
 def dim_date(spark: SparkSession, start: dt.date, end: dt.date, holidays: DataFrame | None = None,
              fiscal_start_month: int = 1) -> DataFrame:
-    """One row per day from ``start`` to ``end``; ``holidays`` (date, name) marks holidays."""
+    """One row per day from ``start`` to ``end``.
+
+    ``holidays`` (holiday_date, holiday_name) marks holidays, also those without a name; a date listed
+    several times takes its smallest name.
+    """
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("full_date")
     )
     if holidays is not None:
-        days = days.join(
-            holidays.select(F.col("date").alias("full_date"), F.col("name").alias("holiday_name")), "full_date", "left"
+        listed = holidays.groupBy(F.col("holiday_date").alias("full_date")).agg(
+            F.min("holiday_name").alias("holiday_name"), F.lit(True).alias("is_holiday")
         )
+        days = days.join(listed, "full_date", "left")
     else:
-        days = days.withColumn("holiday_name", F.lit(None).cast("string"))
+        days = days.withColumns({"holiday_name": F.lit(None).cast("string"), "is_holiday": F.lit(False)})
     d = F.col("full_date")
     shifted = F.add_months(d, -(fiscal_start_month - 1))
     return days.select(
@@ -101,13 +108,21 @@ def dim_date(spark: SparkSession, start: dt.date, end: dt.date, holidays: DataFr
         F.quarter(d).alias("quarter"),
         F.year(d).alias("year"),
         (iso_weekday(d) >= 6).alias("is_weekend"),
-        F.col("holiday_name").isNotNull().alias("is_holiday"),
+        F.coalesce("is_holiday", F.lit(False)).alias("is_holiday"),
         "holiday_name",
         F.quarter(shifted).alias("fiscal_quarter"),
         F.year(shifted).alias("fiscal_year"),
     )
 
 
+def calendar_of(spark: SparkSession, kept: DataFrame, holidays: DataFrame | None) -> DataFrame:
+    """The calendar from the first to the last arrival date of the fact's rows; empty if there are none."""
+    span = kept.agg(F.min("arrival_datetime").alias("first"), F.max("arrival_datetime").alias("last")).first()
+    if span["first"] is None:
+        return dim_date(spark, VALID_FROM_START, VALID_FROM_START, holidays).limit(0)
+    return dim_date(spark, span["first"].date(), span["last"].date(), holidays)
+
+
 def dim_time(spark: SparkSession) -> DataFrame:
     """1,440 minutes of the day keyed ``HHMM``: 6-hour periods, 12/24-hour text, business hours, shift."""
     m = spark.range(1440).select((F.col("id") / 60).cast("int").alias("hour"), (F.col("id") % 60).cast("int").alias("minute"))
@@ -165,26 +180,31 @@ def scd1_upsert(dim: DataFrame, vehicles: DataFrame, maintenance: DataFrame, as_
 # ---------------------------------------------------------------- driver
 
 
-def driver_categories(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per driver: share of delivered deliveries no more than 30 minutes late, as a category."""
+def _punctuality(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Delivered deliveries and those no more than 30 minutes late, per driver and departure date."""
     done = (
         deliveries.filter(F.col("delivered_datetime").isNotNull())
         .select("delivery_id", "trip_id", "scheduled_datetime", "delivered_datetime")
-        .join(trips.select("trip_id", "driver_id"), "trip_id")
+        .join(trips.select("trip_id", "driver_id", F.to_date("departure_datetime").alias("departure_date")), "trip_id")
         .distinct()
     )
-    per = done.groupBy("driver_id").agg(
+    return done.groupBy("driver_id", "departure_date").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(~is_late()).alias("on_time")
     )
+
+
+def _categories(punctuality: DataFrame, key: str) -> DataFrame:
+    """Performance category per ``key`` from the share of deliveries on time."""
     alto, medio = DRIVER_CATEGORY_BOUNDS
+    n, on_time = F.sum("n"), F.sum("on_time")
     # Compare on integers (on_time * 10 >= n * 9) so the thresholds are exact.
-    return per.select(
-        "driver_id",
-        F.when(F.col("on_time") * 10 >= F.col("n") * int(alto * 10), "Alto")
-        .when(F.col("on_time") * 10 >= F.col("n") * int(medio * 10), "Medio")
-        .otherwise("Bajo")
-        .alias("performance_category"),
-    )
+    category = F.when(on_time * 10 >= n * int(alto * 10), "Alto").when(on_time * 10 >= n * int(medio * 10), "Medio")
+    return punctuality.groupBy(key).agg(category.otherwise("Bajo").alias("performance_category"))
+
+
+def driver_categories(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per driver: share of delivered deliveries no more than 30 minutes late, as a category."""
+    return _categories(_punctuality(trips, deliveries), "driver_id")
 
 
 def dim_driver(drivers: DataFrame, trips: DataFrame, deliveries: DataFrame, as_of: dt.date,
@@ -237,6 +257,28 @@ def driver_scd2(drivers: DataFrame, changes: DataFrame) -> DataFrame:
     return merge_driver_changes(driver_base_versions(drivers), changes).select(*DRIVER_VERSION_COLUMNS)
 
 
+def driver_performance_history(versions: DataFrame, trips: DataFrame, deliveries: DataFrame, as_of: dt.date) -> DataFrame:
+    """Driver versions with the experience at the end of each version and the category of its own deliveries.
+
+    Deliveries are summed per driver and departure date before they look up their version, so a busy
+    driver adds at most one row a day to that join.
+    """
+    rated = point_in_time(_punctuality(trips, deliveries), versions, "driver_id", "departure_date", ["driver_key"])
+    until = F.least(F.col("valid_to"), F.lit(as_of))
+    return (
+        versions.join(_categories(rated, "driver_key"), "driver_key", "left")
+        .withColumn("experience_months", whole_months("hire_date", until))
+        .select(*DRIVER_DIM_COLUMNS)
+    )
+
+
+def keep_version_keys(versions: DataFrame, existing: DataFrame) -> DataFrame:
+    """Driver versions with the keys that ``existing`` has for them; versions new to it get the next keys."""
+    member = F.struct("driver_id", "valid_from").alias("member")
+    keys = assign_keys(existing.select(member, "driver_key"), versions.select(member), "member", "driver_key")
+    return versions.drop("driver_key").select("*", member).join(keys, "member").drop("member")
+
+
 # ---------------------------------------------------------------- route
 
 
@@ -265,31 +307,38 @@ def customer_keys_of_names(names: DataFrame, column: str = "customer_name") -> D
     return distinct.select(F.col(column).alias("customer_name"), name_key(column).alias("name_key"))
 
 
-def dim_customer(deliveries: DataFrame, trips: DataFrame, routes: DataFrame, accounts: DataFrame | None) -> DataFrame:
+def _by_time_then_id(time: str, number: str) -> F.Column:
+    """One number that orders rows by a time, then by an id: fixed width, so its minimum stays a hash aggregate."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col(time))
+    return micros.cast("decimal(18,0)") * F.lit(Decimal(10**19)) + F.col(number).cast("decimal(19,0)")
+
+
+def dim_customer(deliveries: DataFrame, trips: DataFrame, routes: DataFrame, accounts: DataFrame | None,
+                 keys: DataFrame | None = None) -> DataFrame:
     """One member per customer name (blanks, Unicode composition and case ignored).
 
-    Deliveries are first aggregated per stored spelling — the hash aggregate
-    combines map-side, so a hot customer with a large share of deliveries
-    never reaches one task as raw rows — then spellings fold into customers.
+    Deliveries are first aggregated per stored spelling and city — the hash
+    aggregate combines map-side, so a hot customer with a large share of
+    deliveries never reaches one task as raw rows — then spellings fold into
+    customers. ``keys`` is an earlier customer dimension, whose members keep
+    their keys.
     """
     d = deliveries.filter(F.col("customer_name").isNotNull()).select(
         "delivery_id", "trip_id", "customer_name", "scheduled_datetime"
-    ).distinct()
-    routed = d.join(trips.select("trip_id", "route_id"), "trip_id", "left").join(
+    )
+    routed = d.join(trips.select("trip_id", "route_id"), "trip_id", "left").distinct().join(
         routes.select("route_id", "destination_city"), "route_id", "left"
     )
-    per_spelling = routed.groupBy("customer_name").agg(
+    per_city = routed.groupBy("customer_name", "destination_city").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("scheduled_datetime").alias("first_scheduled"),
-        F.min(
-            F.when(
-                F.col("destination_city").isNotNull(),
-                F.struct("scheduled_datetime", "delivery_id", "destination_city"),
-            )
-        ).alias("first_routed"),
+        F.min(_by_time_then_id("scheduled_datetime", "delivery_id")).alias("first"),
+    )
+    city = F.when(F.col("destination_city").isNotNull(), F.struct("first", "destination_city"))
+    per_spelling = per_city.groupBy("customer_name").agg(
+        F.sum("n").alias("n"), F.min("first_scheduled").alias("first_scheduled"), F.min(city).alias("first_routed")
     )
-    keyed = per_spelling.join(customer_keys_of_names(per_spelling), "customer_name")
-    per_customer = keyed.groupBy("name_key").agg(
+    per_customer = per_spelling.withColumn("name_key", name_key("customer_name")).groupBy("name_key").agg(
         F.sum("n").alias("total"),
         F.min("first_scheduled").alias("first_scheduled"),
         F.min("first_routed").alias("first_routed"),
@@ -306,11 +355,14 @@ def dim_customer(deliveries: DataFrame, trips: DataFrame, routes: DataFrame, acc
         per_customer = per_customer.join(types, "name_key", "left")
     else:
         per_customer = per_customer.withColumn("account_type", F.lit(None).cast("string"))
-    ranked = global_rank(per_customer, "name_key", out="customer_key")
+    checkpoint_dir(deliveries.sparkSession)
+    per_customer = per_customer.checkpoint()
+    known = None if keys is None else keys.select(name_key("customer_name").alias("name_key"), "customer_key")
+    ranked = per_customer.join(assign_keys(known, per_customer, "name_key", "customer_key"), "name_key")
     premium, regular = CUSTOMER_CATEGORY_DELIVERIES
     return ranked.select(
-        F.col("customer_key").cast("bigint").alias("customer_key"),
-        F.col("customer_key").cast("bigint").alias("customer_id"),
+        "customer_key",
+        F.col("customer_key").alias("customer_id"),
         F.col("spelling.customer_name").alias("customer_name"),
         F.coalesce(F.col("account_type"), F.lit(DEFAULT_CUSTOMER_TYPE)).alias("customer_type"),
         F.col("first_routed.destination_city").alias("city"),
@@ -318,25 +370,14 @@ def dim_customer(deliveries: DataFrame, trips: DataFrame, routes: DataFrame, acc
         F.col("total").cast("int").alias("total_deliveries"),
         F.when(F.col("total") >= premium, "Premium").when(F.col("total") >= regular, "Regular")
         .otherwise("Ocasional").alias("customer_category"),
-        "name_key",
     )
 
 
 # ---------------------------------------------------------------- the complete fact
 
 
-def fact_full(
-    deliveries: DataFrame,
-    trips: DataFrame,
-    routes: DataFrame,
-    vehicle_dim: DataFrame,
-    driver_versions: DataFrame,
-    route_dim: DataFrame,
-    customer_dim: DataFrame,
-    batch_id: int,
-    run_time: dt.datetime,
-) -> DataFrame:
-    """The 26-column fact: the ETL's kept rows with every column filled and real dimension keys.
+def kept_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+    """The rows of the fact with their trips, stored once for the calendar, the median and the fact.
 
     Deliveries per trip are counted before the quality filter, over the
     extract (one row per delivery that joins its trip).
@@ -351,19 +392,33 @@ def fact_full(
     )
     rows = d.join(t, "trip_id").distinct()
     rows = rows.withColumn("n_in_trip", F.count(F.lit(1)).over(_by_trip()))
-    kept = etl.derive_kpis(rows).filter(etl.quality_rule())
-    checkpoint_dir(kept.sparkSession)
-    kept = kept.checkpoint()
+    checkpoint_dir(deliveries.sparkSession)
+    return etl.derive_kpis(rows).filter(etl.quality_rule()).checkpoint()
+
+
+def fact_full(
+    kept: DataFrame,
+    routes: DataFrame,
+    vehicle_dim: DataFrame,
+    driver_versions: DataFrame,
+    route_dim: DataFrame,
+    customer_dim: DataFrame,
+    batch_id: int,
+    run_time: dt.datetime,
+) -> DataFrame:
+    """The 26-column fact: the rows of :func:`kept_deliveries` with every column filled and real dimension keys.
+
+    Customer names become keys through a table with one row per stored spelling.
+    """
     median = median_of(kept, "minutes")
     r = routes.select("route_id", "distance_km", "estimated_duration_hours")
-    cust = customer_dim.select("customer_key", "name_key")
-    names = customer_keys_of_names(kept)
+    members = customer_dim.select("customer_key", name_key("customer_name").alias("name_key"))
+    spellings = customer_keys_of_names(kept).join(members, "name_key").select("customer_name", "customer_key")
     x = (
         kept.join(r, "route_id", "left")
         .join(vehicle_dim.select("vehicle_id", "vehicle_key"), "vehicle_id", "left")
         .join(route_dim.select("route_id", "route_key"), "route_id", "left")
-        .join(names, "customer_name", "left")
-        .join(cust, "name_key", "left")
+        .join(spellings, "customer_name", "left")
         .withColumn("departure_date", F.to_date("departure_datetime"))
     )
     x = point_in_time(x, driver_versions, "driver_id", "departure_date", ["driver_key"])
@@ -411,28 +466,27 @@ def _by_trip() -> Window:
 # ---------------------------------------------------------------- views
 
 
-def sales_view(fact: DataFrame, date_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
+def sales_view(star: dict[str, DataFrame]) -> DataFrame:
     """Date, customer, weight, status and revenue; government and untyped customers excluded."""
     return (
-        fact.join(date_dim.select("date_key", "full_date"), "date_key")
-        .join(customer_dim.select("customer_key", "customer_name", "customer_type"), "customer_key")
+        star[FACT].join(star["dim_date"].select("date_key", "full_date"), "date_key")
+        .join(star["dim_customer"].select("customer_key", "customer_name", "customer_type"), "customer_key")
         .filter(F.col("customer_type") != EXCLUDED_SALES_TYPE)
         .select("full_date", "customer_name", "customer_type", "package_weight_kg", "delivery_status",
                 "revenue_per_delivery")
     )
 
 
-def operations_view(fact: DataFrame, date_dim: DataFrame, time_dim: DataFrame, vehicle_dim: DataFrame,
-                    driver_versions: DataFrame, route_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
+def operations_view(star: dict[str, DataFrame]) -> DataFrame:
     """Per delivery: date, scheduled hour, plate, driver, route, customer, duration, delay, punctuality, fuel."""
+    clock = star["dim_time"].select(F.col("time_key").alias("scheduled_time_key"), F.col("hour_24").alias("hora"))
     return (
-        fact.join(date_dim.select("date_key", "full_date"), "date_key")
-        .join(time_dim.select(F.col("time_key").alias("scheduled_time_key"), F.col("hour_24").alias("hora")),
-              "scheduled_time_key")
-        .join(vehicle_dim.select("vehicle_key", "license_plate"), "vehicle_key")
-        .join(driver_versions.select("driver_key", F.col("full_name").alias("conductor")), "driver_key")
-        .join(route_dim.select("route_key", "route_code"), "route_key")
-        .join(customer_dim.select("customer_key", "customer_name"), "customer_key")
+        star[FACT].join(star["dim_date"].select("date_key", "full_date"), "date_key")
+        .join(clock, "scheduled_time_key")
+        .join(star["dim_vehicle"].select("vehicle_key", "license_plate"), "vehicle_key")
+        .join(star["dim_driver"].select("driver_key", F.col("full_name").alias("conductor")), "driver_key")
+        .join(star["dim_route"].select("route_key", "route_code"), "route_key")
+        .join(star["dim_customer"].select("customer_key", "customer_name"), "customer_key")
         .select("full_date", "hora", "license_plate", "conductor", "route_code", "customer_name",
                 "delivery_time_minutes", "delay_minutes", "is_on_time", "fuel_consumed_liters")
     )
@@ -490,80 +544,115 @@ def constraint_check(star: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- the whole star
 
 
+def build_dimensions(
+    spark: SparkSession, tables, as_of: dt.date, database: str, root: str, previous: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Write the clock, vehicle, driver, route and customer dimensions to ``database``; return them as written.
+
+    Members that the ``previous`` star has keep their keys there, new ones get the next keys. Each build
+    belongs in a database of its own, so readers of the previous one are not disturbed. The dimensions do
+    not depend on each other and are written at the same time.
+    """
+    create_warehouse(spark, database, root)
+    old = previous or {}
+
+    def driver() -> DataFrame:
+        versions = driver_scd2(tables.drivers, tables.driver_changes)
+        if previous:
+            versions = keep_version_keys(versions, old["dim_driver"])
+        return driver_performance_history(versions.checkpoint(), tables.trips, tables.deliveries, as_of)
+
+    builders = {
+        "dim_time": lambda: dim_time(spark),
+        "dim_vehicle": lambda: dim_vehicle(tables.vehicles, tables.vehicle_maintenance, as_of, _keys(old, "vehicle")),
+        "dim_driver": driver,
+        "dim_route": lambda: dim_route(tables.routes, _keys(old, "route")),
+        "dim_customer": lambda: dim_customer(
+            tables.deliveries, tables.trips, tables.routes, tables.customer_accounts, old.get("dim_customer")
+        ),
+    }
+    checkpoint_dir(spark)
+    with ThreadPoolExecutor(len(builders)) as pool:
+        written = pool.map(lambda item: write_table(spark, database, item[0], item[1]()), builders.items())
+        return dict(zip(builders, written))
+
+
+def _keys(star: dict[str, DataFrame], member: str) -> DataFrame | None:
+    dim = star.get(f"dim_{member}")
+    return None if dim is None else dim.select(f"{member}_id", f"{member}_key")
+
+
 def build_star(
     spark: SparkSession,
     tables,
     as_of: dt.date,
     batch_id: int,
     run_time: dt.datetime,
+    database: str,
+    root: str,
+    previous: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Every table of the star as DataFrames (the fact checkpointed, the rest lazy).
+    """Write the six dimensions, then return them with the fact that points at them.
 
-    ``dim_driver`` holds the driver versions of the type 2 merge of the change
-    feed; ``dim_date`` spans the fact's first to last date.
+    The fact is not written yet: :func:`write_table` does that. ``dim_driver`` holds the driver versions
+    of the change feed; ``dim_date`` spans the fact's first to last date.
     """
-    vehicle = dim_vehicle(tables.vehicles, tables.vehicle_maintenance, as_of)
-    versions = driver_scd2(tables.drivers, tables.driver_changes)
-    route = dim_route(tables.routes)
-    customer = dim_customer(tables.deliveries, tables.trips, tables.routes, tables.customer_accounts)
-    fact = fact_full(
-        tables.deliveries, tables.trips, tables.routes, vehicle, versions, route, customer, batch_id, run_time
+    star = build_dimensions(spark, tables, as_of, database, root, previous)
+    kept = kept_deliveries(tables.deliveries, tables.trips)
+    star["dim_date"] = write_table(spark, database, "dim_date", calendar_of(spark, kept, tables.holidays))
+    star[FACT] = fact_full(
+        kept, tables.routes, star["dim_vehicle"], star["dim_driver"], star["dim_route"], star["dim_customer"],
+        batch_id, run_time,
     )
-    span = fact.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi")).first()
-    if span["lo"] is None:
-        calendar = dim_date(spark, as_of, as_of).limit(0)
-    else:
-        calendar = dim_date(spark, _key_to_date(span["lo"]), _key_to_date(span["hi"]))
-    return {
-        "dim_date": calendar,
-        "dim_time": dim_time(spark),
-        "dim_vehicle": vehicle,
-        "dim_driver": versions,
-        "dim_route": route,
-        "dim_customer": customer,
-        "fact_deliveries": fact,
-    }
+    return star
 
 
-def _key_to_date(key: int) -> dt.date:
-    return dt.date(key // 10000, key // 100 % 100, key % 100)
+FACT = "fact_deliveries"
+STAR_ORDER = ["dim_date", "dim_time", "dim_vehicle", "dim_driver", "dim_route", "dim_customer", FACT]
 
 
-STAR_ORDER = ["dim_date", "dim_time", "dim_vehicle", "dim_driver", "dim_route", "dim_customer", "fact_deliveries"]
+def write_table(spark: SparkSession, database: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the rows of a typed warehouse table; return the table."""
+    table = f"{database}.{name}"
+    rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    return spark.table(table)
 
-STAR_COLUMNS = {
-    "dim_vehicle": VEHICLE_DIM_COLUMNS,
-    "dim_driver": DRIVER_VERSION_COLUMNS,
-    "dim_route": ROUTE_DIM_COLUMNS,
-    "dim_customer": CUSTOMER_DIM_COLUMNS,
-    "fact_deliveries": FACT_FULL_COLUMNS,
-}
 
+def row_counts(star: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count)`` of each table of the star."""
+    counts = [
+        star[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in STAR_ORDER
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
-def write_star(spark: SparkSession, star: dict[str, DataFrame], database: str, root: str) -> DataFrame:
-    """Write the six dimensions, then the fact, as catalog tables of ``database`` under ``root``.
 
-    Returns ``(table_name, row_count)`` of what was written, read back.
+def refreshed_members(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Every dimension member after a refresh with its key before and now, one row each.
+
+    A driver stands with the key of the first version. A customer is the same member under another spelling.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
-    counts = []
-    for name in STAR_ORDER:
-        df = star[name]
-        cols = STAR_COLUMNS.get(name)
-        if cols:
-            df = df.select(*cols)
-        writer = df.write.mode("overwrite").option("path", f"{root}/{name}")
-        if name == "fact_deliveries":
-            writer = writer.partitionBy("etl_batch_id")
-        writer.saveAsTable(f"{database}.{name}")
-        counts.append(
-            spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), "row_count")
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    parts = []
+    for member in ("vehicle", "driver", "route", "customer"):
+        name, key = f"dim_{member}", f"{member}_key"
+        same = name_key("customer_name") if member == "customer" else F.col(f"{member}_id")
+        shown = F.col("customer_name" if member == "customer" else f"{member}_id").cast("string")
+        old, new = before[name], after[name]
+        if member == "driver":
+            old, new = (d.filter(F.col("valid_from") == F.lit(VALID_FROM_START)) for d in (old, new))
+        old = old.select(same.alias("same"), F.col(key).alias("key_before"))
+        new = new.select(same.alias("same"), shown.alias("member"), F.col(key).alias("key_after"))
+        parts.append(new.join(old, "same", "left").select(
+            F.lit(name).alias("dimension"), "member", "key_before", "key_after", F.col("key_before").isNull().alias("is_new")
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def require_known_keys(star: dict[str, DataFrame]) -> None:
+    """Raise if a key of the fact has no row in its dimension."""
+    broken = constraint_check(star).filter((F.col("check_name") == "foreign_key") & ~F.col("passed")).collect()
+    if broken:
+        raise ValueError(f"fact keys without a dimension row: {[(r['column_name'], r['violations']) for r in broken]}")
 
 
 def read_star(spark: SparkSession, database: str) -> dict[str, DataFrame]:

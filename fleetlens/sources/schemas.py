@@ -69,6 +69,8 @@ DRIVER_CHANGES = (
     "phone string, status string"
 )
 
+HOLIDAYS = "holiday_date date, holiday_name string"
+
 DDL: dict[str, str] = {
     "vehicles": VEHICLES,
     "drivers": DRIVERS,
@@ -82,6 +84,7 @@ DDL: dict[str, str] = {
     "delivery_updates": DELIVERY_UPDATES,
     "verify_requests": VERIFY_REQUESTS,
     "driver_changes": DRIVER_CHANGES,
+    "holidays": HOLIDAYS,
 }
 
 # The six tables of the operational database, parents before children.

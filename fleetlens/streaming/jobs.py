@@ -1,22 +1,20 @@
 """Structured Streaming jobs over the GPS pings and the delivery status updates.
 
 Sources are file streams read with declared schemas. Sinks are Parquet tables
-written from ``foreachBatch``, one partition per micro-batch id and written
-with dynamic partition overwrite, so replaying a micro-batch after a failure
-rewrites the same partition instead of adding to it; with the checkpoint this
+written from ``foreachBatch``; each micro-batch replaces only what it wrote
+itself, so replaying it after a failure adds nothing. With the checkpoint this
 gives exactly-once output.
 
 Late data: pings arrive up to hours late, and every ping must count. Instead
 of a watermark (which would drop late rows) or unbounded in-memory state, the
 state lives in the sink tables themselves:
 
-* de-duplication (``gps_ingest``, ``deviation_alerts``) anti-joins each
-  micro-batch with the rows already stored, partition-pruned to the event
-  dates present in the batch;
-* "latest row per key" state (``eta_refresh``, ``delivery_latest_status``,
-  ``vehicle_latest_state``) stores each micro-batch's per-key candidates; the
-  current state is the per-key maximum over the candidates, and
-  :func:`compact_latest` folds the log into one row per key.
+* pings and alerts are stored by event date. A micro-batch is compared only
+  with the stored rows of the dates it holds;
+* the current state of vehicles and deliveries is a table with one row per
+  key (see :func:`update_state`);
+* ``eta_refresh`` stores each micro-batch's candidates per window and vehicle;
+  readers take the last one.
 """
 
 from __future__ import annotations
@@ -54,16 +52,44 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "batch_id"
-    ).parquet(path)
+def _write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    """Write the rows of a micro-batch, partitioned by ``by`` and the batch; a replay replaces them."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(*by, "batch_id").parquet(path)
 
 
-def _stored_before(spark: SparkSession, path: str, batch_id: int, ddl: str) -> DataFrame | None:
+def _not_stored(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, ddl: str) -> DataFrame:
+    """The rows that no earlier micro-batch stored, matched on event date and id; reads only the dates of ``rows``."""
     if not _exists(spark, path):
-        return None
-    return spark.read.schema(f"{ddl}, batch_id bigint").parquet(path).filter(F.col("batch_id") < batch_id)
+        return rows
+    span = rows.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
+    before = spark.read.schema(f"{ddl}, batch_id bigint").parquet(path).filter(
+        F.col("event_date").between(F.lit(span["first"]), F.lit(span["last"])) & (F.col("batch_id") < batch_id)
+    )
+    return rows.join(before.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
+
+
+def update_state(spark: SparkSession, rows: DataFrame, state: str, batch_id: int, key: str, order: list[str]) -> None:
+    """Fold a micro-batch into the table of the last row per ``key``.
+
+    The table has two slots. Each micro-batch reads the slot of the one before it and replaces the other,
+    so it can be replayed, and a state of any age takes the room of two copies.
+    """
+    before = f"{state}/slot={(batch_id + 1) % 2}"
+    if _exists(spark, before):
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(before))
+    last = telemetry.latest_by(rows, [key], order, [c for c in rows.columns if c != key])
+    last.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        f"{state}/slot={batch_id % 2}"
+    )
+
+
+def read_state(spark: SparkSession, state: str, ddl: str) -> DataFrame:
+    """The state after the last micro-batch, one row per key."""
+    slots = spark.read.schema(f"{ddl}, batch_id bigint, slot int").parquet(state)
+    newest = slots.agg(F.max("batch_id").alias("b")).first()["b"]
+    return slots.filter(F.col("batch_id") == newest).drop("batch_id", "slot")
 
 
 def run_stream(
@@ -91,17 +117,14 @@ PING_DDL = (
 def _new_pings(spark: SparkSession, batch: DataFrame, path: str, batch_id: int) -> DataFrame:
     """The batch's pings, once each, that no earlier micro-batch stored (matched on date and id)."""
     rows = telemetry.unique_pings(batch).withColumn("event_date", F.to_date("ts"))
-    before = _stored_before(spark, path, batch_id, PING_DDL)
-    if before is not None:
-        rows = rows.join(before.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
-    return rows
+    return _not_stored(spark, rows, path, batch_id, PING_DDL)
 
 
 def gps_ingest(spark: SparkSession, base: str, sink: str, checkpoint: str, available_now: bool = True):
     """Ingest pings into ``sink``: one row per event_id, late pings kept, repeats dropped."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_new_pings(spark, batch, sink, batch_id), sink, batch_id)
+        _write_batch(_new_pings(spark, batch, sink, batch_id), sink, batch_id, "event_date")
 
     return run_stream(read_stream(spark, base, "vehicle_pings"), handle, checkpoint, available_now)
 
@@ -133,11 +156,8 @@ def deviation_alerts(spark: SparkSession, base: str, history: str, topic: str, c
         alerts = telemetry.deviation_alerts(telemetry.detect_route_deviation(pings, waypoints)).withColumn(
             "event_date", F.to_date("timestamp")
         )
-        before = _stored_before(spark, history, batch_id, ALERT_DDL)
-        if before is not None:
-            alerts = alerts.join(before.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
-        alerts = alerts.checkpoint()
-        _write_batch(alerts, history, batch_id)
+        alerts = _not_stored(spark, alerts, history, batch_id, ALERT_DDL).checkpoint()
+        _write_batch(alerts, history, batch_id, "event_date")
         _write_batch(telemetry.alert_messages(alerts), topic, batch_id)
 
     return run_stream(read_stream(spark, base, "vehicle_pings"), handle, checkpoint, available_now)
@@ -150,11 +170,6 @@ def read_alerts(spark: SparkSession, history: str) -> DataFrame:
 # ---------------------------------------------------------------- latest-per-key state
 
 
-def compact_latest(log: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
-    """Fold a log of per-key candidates into one row per key (the last by ``order``)."""
-    return telemetry.latest_by(log, keys, order, values)
-
-
 ETA_WINDOW_DDL = (
     "window_start timestamp, window_end timestamp, vehicle_id bigint, event_id bigint, eta timestamp, "
     "estimated_minutes int, distance_km double, ts timestamp"
@@ -185,7 +200,7 @@ def eta_refresh(spark: SparkSession, base: str, log: str, checkpoint: str, avail
 
 def read_eta_windows(spark: SparkSession, log: str) -> DataFrame:
     stored = spark.read.schema(f"{ETA_WINDOW_DDL}, batch_id bigint").parquet(log)
-    return compact_latest(
+    return telemetry.latest_by(
         stored, ["window_start", "window_end", "vehicle_id"], ["ts", "event_id"],
         ["event_id", "eta", "estimated_minutes", "distance_km"],
     )
@@ -193,29 +208,22 @@ def read_eta_windows(spark: SparkSession, log: str) -> DataFrame:
 
 STATUS_DDL = (
     "delivery_id bigint, update_id bigint, tracking_number string, status string, "
-    "delivered_datetime timestamp_ntz, ts timestamp"
+    "delivered_datetime timestamp_ntz, updated_at timestamp"
 )
 
 
-def delivery_status_stream(spark: SparkSession, base: str, log: str, checkpoint: str, available_now: bool = True):
-    """Keep the current status of every delivery from the stream of status updates."""
+def delivery_status_stream(spark: SparkSession, base: str, state: str, checkpoint: str, available_now: bool = True):
+    """Keep a table with the current status of every delivery from the stream of status updates."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = telemetry.delivery_latest_status(batch.dropDuplicates(["update_id"])).withColumnRenamed(
-            "updated_at", "ts"
-        )
-        _write_batch(latest, log, batch_id)
+        latest = telemetry.delivery_latest_status(batch)
+        update_state(spark, latest, state, batch_id, "delivery_id", ["updated_at", "update_id"])
 
     return run_stream(read_stream(spark, base, "delivery_updates"), handle, checkpoint, available_now)
 
 
-def read_delivery_status(spark: SparkSession, log: str) -> DataFrame:
-    stored = spark.read.schema(f"{STATUS_DDL}, batch_id bigint").parquet(log)
-    latest = compact_latest(
-        stored, ["delivery_id"], ["ts", "update_id"],
-        ["update_id", "tracking_number", "status", "delivered_datetime", "ts"],
-    )
-    return latest.withColumnRenamed("ts", "updated_at")
+def read_delivery_status(spark: SparkSession, state: str) -> DataFrame:
+    return read_state(spark, state, STATUS_DDL)
 
 
 VEHICLE_STATE_DDL = (
@@ -226,36 +234,14 @@ VEHICLE_STATE_DDL = (
 
 
 def vehicle_state_stream(spark: SparkSession, base: str, state: str, checkpoint: str, available_now: bool = True):
-    """Latest tracked state per vehicle; each micro-batch writes a new full snapshot of the state table.
-
-    The state has one row per vehicle, so it is bounded by the fleet. Each
-    snapshot folds the previous one with the batch's candidates and is
-    written as ``batch_id=<n>``; readers take the newest complete snapshot.
-    """
+    """Keep a table with the latest tracked state of every vehicle from the stream of pings."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pings = telemetry.unique_pings(batch)
-        ok = telemetry.estimate_eta(pings).filter(F.col("status_code") == 200)
-        cands = ok.select(
-            "vehicle_id", F.col("_ts").alias("timestamp"), F.col("_loc").alias("current_location"),
-            F.col("_dest").alias("destination"), F.col("distance_km").alias("distance_remaining_km"), "eta",
-            F.col("speed_kmh").alias("current_speed_kmh"), "event_id",
-        )
-        prev = _stored_before(spark, state, batch_id, VEHICLE_STATE_DDL)
-        if prev is not None:
-            newest = prev.agg(F.max("batch_id").alias("b")).first()["b"]
-            cands = cands.unionByName(prev.filter(F.col("batch_id") == newest).drop("batch_id"))
-        folded = telemetry.latest_by(
-            cands, ["vehicle_id"], ["timestamp", "event_id"],
-            ["timestamp", "current_location", "destination", "distance_remaining_km", "eta", "current_speed_kmh",
-             "event_id"],
-        )
-        _write_batch(folded.checkpoint(), state, batch_id)
+        latest = telemetry.vehicle_latest_state(batch)
+        update_state(spark, latest, state, batch_id, "vehicle_id", ["timestamp", "event_id"])
 
     return run_stream(read_stream(spark, base, "vehicle_pings"), handle, checkpoint, available_now)
 
 
 def read_vehicle_state(spark: SparkSession, state: str) -> DataFrame:
-    stored = spark.read.schema(f"{VEHICLE_STATE_DDL}, batch_id bigint").parquet(state)
-    newest = stored.agg(F.max("batch_id").alias("b")).first()["b"]
-    return stored.filter(F.col("batch_id") == newest).drop("batch_id", "event_id")
+    return read_state(spark, state, VEHICLE_STATE_DDL).drop("event_id")
