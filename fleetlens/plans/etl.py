@@ -324,8 +324,9 @@ def run_etl(
         log.info("batch %s: %s on time, %s late", batch_id, split["on_time"], split["late"])
         _write_control(spark, wh, written, batch_id, run_time)
         metrics = {
-            "records_extracted": int(seen.get.get("n", 0)),
-            "records_transformed": int(kept_obs.get.get("n", 0)),
+            # A plan that Spark finds to be empty may drop its observed counters.
+            "records_extracted": rows.count() if median is None else int(seen.get["n"]),
+            "records_transformed": 0 if median is None else int(kept_obs.get["n"]),
             "records_loaded": int(split["on_time"] + split["late"]),
             "errors": errors,
         }
