@@ -18,7 +18,7 @@ from fleetlens.llm.rows import stored, unused_name, with_row_numbers
 WINDOW, LEAST_LITERAL = 8, 4
 COVERAGE, CONSISTENCY = 0.5, 0.8
 BROADCAST_ROWS = 500_000
-NUMBER, NAME, UNIT = "0", "X", "U"
+NUMBER, NAME, UNIT = "0", "<name>", "<unit>"
 # Units of length, weight, volume, time, speed, temperature, data and money that may follow a number.
 UNITS = (
     "mm|cm|m|km|in|ft|yd|mi|inches|feet|yards|miles|meters|metres|kilometers|kilometres|mg|g|kg|t|oz|lb|lbs|pounds|grams|kilograms|tons"
@@ -28,11 +28,14 @@ UNITS = (
 
 
 def template(text: Column) -> Column:
-    """A text with placeholders for its numbers, units and capitalised words; word breaks stay."""
+    """A text with placeholders for its numbers, units and capitalised words, the rest in lower case; word breaks stay.
+
+    Words all in capitals are no names, so that a text in capitals keeps its wording.
+    """
     out = F.regexp_replace(text, r"[0-9]++(?:[.,:/][0-9]++)*+", NUMBER)
-    out = F.regexp_replace(out, rf"(?<=0\s)(?:{UNITS})(?![^\s\p{{Punct}}])", UNIT)
-    out = F.regexp_replace(out, r"(?<![\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]*+", NAME)
-    return F.regexp_replace(out, r"(?<=[\p{L}\p{N}])[,.;:!?)\"']++(?=\s|$)", "")
+    out = F.regexp_replace(out, rf"(?<=0\s)(?i:{UNITS})(?![^\s\p{{Punct}}])", UNIT)
+    out = F.regexp_replace(out, r"(?<![\p{L}\p{M}])\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+", NAME)
+    return F.regexp_replace(F.lower(out), r"(?<=[\p{L}\p{N}>])[,.;:!?)\"']++(?=\s|$)", "")
 
 
 def _words(text: Column) -> Column:
@@ -65,10 +68,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, row: str = "row_number") -> Dat
     item, over different pairs of old and new value; at least 0.8; 1 for a verbatim copy).
 
     Items shorter than eight words, and windows with fewer than four words outside slots, cannot be told
-    from chance and match nothing; so do NULL and empty texts. Repeated rows and items are reported each.
+    from chance and match nothing; so do NULL and empty texts. Items are also looked for in lower case, which
+    finds copies that lost their capitals or are all in capitals. Repeated rows and items are reported each.
     Other columns are ignored, and an empty table on either side gives an empty result.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("item_words"), _words(template(F.col("text"))).alias("item_template"))
+    spelled = benchmark.select("item_id", F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text"))
+    items = spelled.select("item_id", _words(F.col("text")).alias("item_words"), _words(template(F.col("text"))).alias("item_template"))
     items = stored(items.where(F.size("item_words") >= WINDOW).withColumn("item", F.xxhash64("item_id", "item_words")), "benchmark-templates")
 
     def specific(i: Column) -> Column:
@@ -88,11 +93,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, row: str = "row_number") -> Dat
     texts = docs.select(F.col(row).alias("row"), "doc_id", "text").join(_small(hits.select("row").distinct()), "row")
     texts = texts.select("row", "doc_id", _words(F.col("text")).alias("words"), _words(template(F.col("text"))).alias("template"))
     pairs = hits.join(texts, "row").join(_small(items), "item")
-    aligned = F.filter(
-        F.sequence(F.col("first"), F.col("last") + WINDOW - 1),
-        lambda i: F.get("item_template", i) == F.get("template", i + F.col("shift")),
+    span = F.sequence(F.col("first"), F.col("last") + WINDOW - 1)
+    aligned = F.filter(span, lambda i: F.get("item_template", i) == F.get("template", i + F.col("shift")))
+    # Names of an item in lower case are not marked, so there the document's names show which words to compare.
+    unmarked, everywhere = ~F.array_contains("item_template", NAME), F.sequence(F.lit(0), F.size("item_words") - 1)
+    slots = F.concat(
+        F.filter("aligned", lambda i: _is_slot(F.get("item_template", i))),
+        F.when(unmarked, F.filter(everywhere, lambda i: F.get("template", i + F.col("shift")) == NAME)).otherwise(F.array().cast("array<int>")),
     )
-    values = F.array_distinct(F.transform(F.filter("aligned", lambda i: _is_slot(F.get("item_template", i))), lambda i: F.struct(
+    values = F.array_distinct(F.transform(slots, lambda i: F.struct(
         F.get("item_words", i).alias("old"), F.get("words", i + F.col("shift")).alias("new")
     )))
     found = pairs.withColumn("aligned", aligned).withColumn("values", values).select(

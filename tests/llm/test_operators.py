@@ -165,12 +165,12 @@ def test_reworded_questions_are_found_and_chance_matches_are_not(spark):
     question = "Tom buys 12 apples at the market near the old station and gives 5 of them to Maria before he walks back to the house of Tom"
     again = question.replace("Tom", "Peter").replace("Maria", "Ines").replace("12", "31").replace("5", "9")
     mixed_up = "Ada buys 12 apples at the market near the old station and gives 5 of them to Ben before he walks back to the house of Cyd"
-    texts = ["so " + question + " yes", "Intro. " + again, mixed_up, "the market near the old station", question[:40]]
+    texts = ["so " + question + " yes", "Intro. " + again, "SHOUT! " + again.upper(), "quiet " + question.lower(), mixed_up, "the market near the old station", question[:40]]
     docs = with_row_numbers(make_docs(spark, texts).drop("row_number"))
     bench = spark.createDataFrame([(7, question, "x")], "item_id int, text string, row string")
     found = decontamination.leaks(docs, bench).collect()
     texts = {r["row_number"]: r["text"] for r in docs.collect()}
-    assert {texts[r["row_number"]][:5] for r in found if r["consistency"] == 1.0} == {"so To", "Intro"}
+    assert {texts[r["row_number"]][:5] for r in found if r["consistency"] == 1.0} == {"so To", "Intro", "SHOUT", "quiet"}
     assert all(r["item_id"] == 7 for r in found)
 
 
