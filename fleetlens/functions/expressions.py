@@ -30,11 +30,6 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
     return F.rint(col_(c) * F.lit(scale)) / F.lit(scale)
 
 
-def round_half_up(c: Column | str, places: int = 2) -> Column:
-    """SQL ``ROUND``: ties away from zero. Exact on decimals."""
-    return F.round(col_(c), places)
-
-
 def ratio_rounded(num: Column, den: Column, places: int) -> Column:
     """``round(num / den, places)`` half away from zero, NULL on a zero or NULL divisor.
 
@@ -44,12 +39,12 @@ def ratio_rounded(num: Column, den: Column, places: int) -> Column:
 
 
 def decimal_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a decimal with 18 fractional digits; NULL on a zero or NULL divisor.
+    """``num / den`` as a decimal with 12 fractional digits; NULL on a zero or NULL divisor.
 
-    ``decimal(20,4)`` operands keep the quotient's scale at 18, so a later
-    ``round`` to a few places is exact.
+    The operands are counts or amounts with at most two decimals. They leave room for
+    sums up to 10^24 over 10^18.
     """
-    return F.try_divide(num.cast("decimal(20,4)"), den.cast("decimal(20,4)"))
+    return F.try_divide(num.cast("decimal(26,2)"), den.cast("decimal(20,2)"))
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:

@@ -455,43 +455,29 @@ RETENTION_DAYS = 30
 
 
 def snapshot_dimensions(fact: DataFrame, wh: Warehouse, run_time: dt.datetime) -> None:
-    """Write one snapshot of the ETL's dimension members per batch, stamped with its load time.
+    """Store each of the ETL's dimension members once, with its first batch, and the load time of each batch.
 
-    A batch's snapshot holds the members of every batch up to it, so reading
-    the fact as of a batch can join the dimensions as they stood then.
+    The members as of a batch are those whose first batch is not later, so no batch stores them again.
     """
+    member = [
+        F.struct(F.lit(name).alias("dimension"), F.col(f"{name}_key").alias("member_id"))
+        for name in ("vehicle", "driver", "route")
+    ]
     firsts = (
-        fact.select(
-            F.col("etl_batch_id"),
-            F.explode(
-                F.array(
-                    F.struct(F.lit("vehicle").alias("dimension"), F.col("vehicle_key").alias("member_id")),
-                    F.struct(F.lit("driver").alias("dimension"), F.col("driver_key").alias("member_id")),
-                    F.struct(F.lit("route").alias("dimension"), F.col("route_key").alias("member_id")),
-                )
-            ).alias("m"),
-        )
-        .select("etl_batch_id", "m.dimension", "m.member_id")
-        .filter(F.col("member_id").isNotNull())
-        .groupBy("dimension", "member_id")
+        fact.select("etl_batch_id", F.explode(F.array(*member)).alias("m"))
+        .filter(F.col("m.member_id").isNotNull())
+        .groupBy("m.dimension", "m.member_id")
         .agg(F.min("etl_batch_id").alias("first_batch"))
     )
-    batches = fact.select("etl_batch_id").distinct()
-    # Members known at each batch: joined on first_batch <= batch, a range join over
-    # the (bounded) set of batch ids, broadcast as it is one row per load.
-    snap = firsts.join(F.broadcast(batches), F.col("first_batch") <= F.col("etl_batch_id")).select(
-        "etl_batch_id",
-        "dimension",
-        "member_id",
-        F.when(F.col("dimension") != "route", F.lit(ETL_MEMBER_STATUS)).alias("status"),
-        F.lit(run_time).cast("timestamp_ntz").alias("snapshot_time"),
-    )
-    snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("etl_batch_id").parquet(wh.path("dimension_snapshots"))
+    firsts.withColumn("status", F.when(F.col("dimension") != "route", F.lit(ETL_MEMBER_STATUS))).write.mode(
+        "overwrite"
+    ).parquet(wh.path("dimension_history"))
+    fact.select("etl_batch_id").distinct().withColumn(
+        "snapshot_time", F.lit(run_time).cast("timestamp_ntz")
+    ).write.mode("overwrite").parquet(wh.path("dimension_snapshots"))
 
 
-def read_as_of(
-    spark: SparkSession, wh: Warehouse, batch_id: int, now: dt.datetime | None = None
-) -> DataFrame:
+def read_as_of(spark: SparkSession, wh: Warehouse, batch_id: int) -> DataFrame:
     """The fact as it stood right after batch ``batch_id``: every row of batches <= it.
 
     Batches are never rewritten by later ones, so this is exact. Dimension
@@ -504,14 +490,14 @@ def read_as_of(
 def dimensions_as_of(
     spark: SparkSession, wh: Warehouse, batch_id: int, now: dt.datetime | None = None
 ) -> DataFrame:
-    """Dimension members as of batch ``batch_id``, from the latest snapshot at or before it within retention."""
-    now = now or dt.datetime.now()
-    oldest = now - dt.timedelta(days=RETENTION_DAYS)
-    snaps = spark.read.parquet(wh.path("dimension_snapshots")).filter(
-        (F.col("etl_batch_id") <= batch_id) & (F.col("snapshot_time") >= F.lit(oldest).cast("timestamp_ntz"))
-    )
-    latest = snaps.agg(F.max("etl_batch_id").alias("b"))
-    return snaps.join(latest, F.col("etl_batch_id") == F.col("b")).drop("b")
+    """Dimension members as they stood after batch ``batch_id``; none if that batch is older than the retention."""
+    oldest = (now or dt.datetime.now()) - dt.timedelta(days=RETENTION_DAYS)
+    last = spark.read.parquet(wh.path("dimension_snapshots")).filter(F.col("etl_batch_id") <= batch_id).agg(
+        F.max(F.struct("etl_batch_id", "snapshot_time")).alias("last")
+    ).first()["last"]
+    kept = last is not None and last["snapshot_time"] >= oldest
+    members = spark.read.parquet(wh.path("dimension_history"))
+    return members.filter((F.col("first_batch") <= batch_id) & F.lit(kept))
 
 
 # ---------------------------------------------------------------- tolerant load into the typed fact

@@ -8,7 +8,6 @@ never raised.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -232,9 +231,3 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
         "generated_at timestamp"
     )
     return spark.read.schema(schema).json(path)
-
-
-def summary_as_json(summary: DataFrame) -> str:
-    """The summary row as JSON text (one row, so collecting it is bounded)."""
-    row = summary.first()
-    return json.dumps(row.asDict(recursive=True), default=str)

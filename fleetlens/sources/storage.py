@@ -51,20 +51,13 @@ def migrate_tables(
 # ---------------------------------------------------------------- batched appends
 
 
-def append_day(trips_day: DataFrame, deliveries_day: DataFrame, trips_path: str, deliveries_path: str) -> None:
-    """Append one day's batch: the trips first, then their deliveries."""
-    trips_day.write.mode("append").parquet(trips_path)
-    deliveries_day.write.mode("append").parquet(deliveries_path)
-
-
 def append_by_day(trips: DataFrame, deliveries: DataFrame, trips_path: str, deliveries_path: str) -> None:
     """Append trips and deliveries as day batches, every day's parents before any children.
 
-    Each departure day is appended as its own ``load_day`` partition in one
-    distributed write per table (trips, then deliveries), which is the same
-    set of appends a daily job makes with :func:`append_day`, run for all
-    days at once. Deliveries of unknown trips form one last batch with a
-    NULL ``load_day``.
+    Each departure day is its own ``load_day`` partition. One distributed write per
+    table (trips, then deliveries) appends all days that it is given, so a daily job
+    passes one day and a first load passes them all. Deliveries of unknown trips form
+    one last batch with a NULL ``load_day``.
     """
     day = F.to_date("departure_datetime")
     # Ranges of day and id keep a day in few files, and still spread a large day over several tasks.
@@ -131,8 +124,9 @@ def read_json_archive(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def render_json_lines(rows: DataFrame) -> DataFrame:
-    """One JSON object per row, NULLs as JSON null, in a ``value`` column."""
-    return rows.select(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("value"))
+    """One JSON object per row, NULLs as JSON null and times to the microsecond, in a ``value`` column."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": CSV_OPTIONS["timestampNTZFormat"]}
+    return rows.select(F.to_json(F.struct(*rows.columns), options).alias("value"))
 
 
 def stage_raw(lines: DataFrame, load_timestamp: dt.datetime) -> DataFrame:
