@@ -595,10 +595,14 @@ def build_star(
     """Write the six dimensions, then return them with the fact that points at them.
 
     The fact is not written yet: :func:`write_table` does that. ``dim_driver`` holds the driver versions
-    of the change feed; ``dim_date`` spans the fact's first to last date.
+    of the change feed; ``dim_date`` spans the fact's first to last date. The fact's rows are prepared
+    while the dimensions are written.
     """
-    star = build_dimensions(spark, tables, as_of, database, root, previous)
-    kept = kept_deliveries(tables.deliveries, tables.trips)
+    checkpoint_dir(spark)
+    with ThreadPoolExecutor(1) as pool:
+        prepared = pool.submit(kept_deliveries, tables.deliveries, tables.trips)
+        star = build_dimensions(spark, tables, as_of, database, root, previous)
+        kept = prepared.result()
     star["dim_date"] = write_table(spark, database, "dim_date", calendar_of(spark, kept, tables.holidays))
     star[FACT] = fact_full(
         kept, tables.routes, star["dim_vehicle"], star["dim_driver"], star["dim_route"], star["dim_customer"],
