@@ -174,6 +174,24 @@ def test_reworded_questions_are_found_and_chance_matches_are_not(spark):
     assert all(r["item_id"] == 7 for r in found)
 
 
+def test_copies_with_added_words_longer_names_and_excerpts_are_found(spark):
+    words = ("Tom buys twelve ripe apples at the market near the old station and gives five of them to Maria before "
+             "he walks back with Tom junior to his small quiet house outside").split()
+    longer = " ".join(words).replace("Tom", "Mary Ann").replace("Maria", "Jo")
+    texts = [
+        "added " + " ".join([*words[:10], "really", *words[10:20], "slowly", *words[20:]]), "longer. " + longer,
+        "twice. " + longer + " and then. " + longer.replace("Mary Ann", "Lee"), "excerpt " + " ".join(words[3:17]), "phrase " + " ".join(words[3:12]),
+    ]
+    docs = with_row_numbers(make_docs(spark, texts).drop("row_number"))
+    # The long item has the same words in it, of which the excerpt is a small part.
+    rng = random.Random(9)
+    bench = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[3:17]) + " " + prose(rng, 60))], "item_id int, text string")
+    texts = {r["row_number"]: r["text"].split()[0].strip(".") for r in docs.collect()}
+    found = {(texts[r["row_number"]], r["item_id"]): r for r in decontamination.leaks(docs, bench).collect()}
+    assert {t for t, item in found if item == 1} == {"added", "longer", "twice", "excerpt"}
+    assert found["added", 1]["coverage"] == 1.0 and ("excerpt", 2) in found and ("phrase", 2) not in found
+
+
 def test_archives_round_trip(spark):
     long = "<p>é WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n</p>" * 5
     pages = spark.createDataFrame([(5, "http://a.b/c?d#e", long), (2, None, long), (None, "x", long), (9, "http://a.b", "short"), (8, "http://a.b", "short"), (1, "u", None)],
