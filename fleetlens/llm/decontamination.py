@@ -53,13 +53,14 @@ def _words(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""), r"[\x20\x09-\x0D]+")
 
 
-def _windows(words: Column) -> Column:
-    """Hash of each run of eight words."""
-    def windows(hashes: Column) -> Column:
-        last = F.size(hashes) - WINDOW + 1
-        return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(hashes, i, WINDOW))))
+def _windows(words: Column, lengths: tuple[int, ...] = (WINDOW,)) -> Column:
+    """Hash of each run of eight words, or of each run of the first length, then of the next, and so on."""
+    def windows(hashes: Column, length: int) -> Column:
+        last = F.size(hashes) - length + 1
+        found = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.xxhash64(F.slice(hashes, i, length)))
+        return F.when(last > 0, found).otherwise(F.array().cast("array<bigint>"))
 
-    return let(F.transform(words, lambda w: F.xxhash64(w)), windows)
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.concat(*[windows(hashes, n) for n in lengths]))
 
 
 def _is_slot(word: Column) -> Column:
@@ -89,13 +90,19 @@ def _longest_run(places: Column) -> Column:
 def _verbatim(docs: DataFrame, benchmark: DataFrame, row: str) -> DataFrame:
     """Items of which a document holds half the words or a long excerpt word for word: row, doc_id, item_id, coverage, consistency.
 
+    The window of an item under eight words is the whole item.
     Consistency is NULL for a part of an item, as the rest may have other values.
     """
-    items = benchmark.select("item_id", _plain_words(F.col("text")).alias("words")).where(F.size("words") >= WINDOW)
-    items = items.select("item_id", F.size("words").alias("size"), F.xxhash64("item_id", "words").alias("item"), _windows(F.col("words")).alias("windows"))
+    items = benchmark.select("item_id", _plain_words(F.col("text")).alias("words")).where("words[0] <> ''")
+    whole = F.array(F.xxhash64(F.transform("words", lambda w: F.xxhash64(w))))
+    items = items.select(
+        "item_id", F.size("words").alias("size"), F.xxhash64("item_id", "words").alias("item"),
+        F.when(F.size("words") < WINDOW, whole).otherwise(_windows(F.col("words"))).alias("windows"),
+    )
     items = stored(items.dropDuplicates(["item"]), "benchmark-texts")
+    short = [r[0] for r in items.where(F.col("size") < WINDOW).select("size").distinct().collect()]
     item_windows = items.select("item", F.posexplode("windows").alias("item_at", "window"))
-    windows = docs.select(F.col(row).alias("row"), "doc_id", F.posexplode(_windows(_plain_words(F.col("text")))).alias("at", "window"))
+    windows = docs.select(F.col(row).alias("row"), "doc_id", F.posexplode(_windows(_plain_words(F.col("text")), (WINDOW, *sorted(short)))).alias("at", "window"))
     runs = windows.join(_small(item_windows), "window").groupBy("row", "doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.sort_array(F.collect_list("item_at")).alias("places")
     )
@@ -103,7 +110,7 @@ def _verbatim(docs: DataFrame, benchmark: DataFrame, row: str) -> DataFrame:
         F.max(_longest_run(F.col("places")) + WINDOW - 1).alias("longest"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")
     )
     covered = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + WINDOW - 1))))
-    found = found.join(_small(items.select("item", "item_id", "size")), "item").withColumn("coverage", F.size(covered) / F.col("size"))
+    found = found.join(_small(items.select("item", "item_id", "size")), "item").withColumn("coverage", F.least(F.size(covered) / F.col("size"), F.lit(1.0)))
     return found.where((F.col("coverage") >= COVERAGE) | (F.col("longest") >= EXCERPT)).select(
         "row", "doc_id", "item_id", "coverage", F.when(F.col("coverage") == 1, 1.0).alias("consistency")
     )
@@ -140,7 +147,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, row: str = "row_number") -> Dat
     whatever its share of the item.
 
     Items shorter than eight words, and windows with fewer than four words outside slots, cannot be told
-    from chance and match nothing; so do NULL and empty texts. Items are also looked for in lower case, which
+    from chance with other values in them, and are found word for word only. An item under eight words must
+    stand in the document as a whole. NULL and empty texts match nothing. Items are also looked for in lower case, which
     finds copies that lost their capitals or are all in capitals. Repeated rows and items are reported each.
     Other columns are ignored, and an empty table on either side gives an empty result.
     """

@@ -192,6 +192,16 @@ def test_copies_with_added_words_longer_names_and_excerpts_are_found(spark):
     assert found["added", 1]["coverage"] == 1.0 and ("excerpt", 2) in found and ("phrase", 2) not in found
 
 
+def test_short_items_and_items_of_names_and_numbers_are_found_word_for_word(spark):
+    listed = "Ann Lee 12 Bob Ray 15 Cyd Fox 19 and Dan Orr 23 Eve Poe 31"
+    texts = ["short: (Who painted the old bridge?) yes", "listed " + listed, "other Who painted the new bridge?", "values " + listed.replace("Bob", "Tim").replace("Dan", "Jim").replace("19", "20")]
+    docs = with_row_numbers(make_docs(spark, texts).drop("row_number"))
+    bench = spark.createDataFrame([(1, "Who painted the old bridge?"), (2, listed), (3, " ")], "item_id int, text string")
+    texts = {r["row_number"]: r["text"].split()[0] for r in docs.collect()}
+    found = {(texts[r["row_number"]], r["item_id"], r["coverage"]) for r in decontamination.leaks(docs, bench).collect()}
+    assert found == {("short:", 1, 1.0), ("listed", 2, 1.0)}
+
+
 def test_archives_round_trip(spark):
     long = "<p>é WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n</p>" * 5
     pages = spark.createDataFrame([(5, "http://a.b/c?d#e", long), (2, None, long), (None, "x", long), (9, "http://a.b", "short"), (8, "http://a.b", "short"), (1, "u", None)],
