@@ -83,7 +83,10 @@ def base_spans(text: Column) -> Column:
 
 
 def _with_contexts(text: Column, spans: Column) -> Column:
-    """Each span with the text up to 80 characters before and after it, as far as the next span."""
+    """Each span with the text up to 80 characters before and after it, as far as the next span.
+
+    `cut` tells whether the text before it starts inside a word.
+    """
 
     def contexts(spans: Column, span: Column, i: Column) -> Column:
         before = F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
@@ -93,7 +96,7 @@ def _with_contexts(text: Column, spans: Column) -> Column:
         return F.struct(
             span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"),
             F.when(span["kind"] == 0, F.lower(span["value"])).when(span["kind"] == 1, span["value"]).otherwise(_digits(span["value"])).alias("value"),
-            low.alias("low"), F.substring(text, low + 1, F.greatest(span["start"] - low, F.lit(0))).alias("before"),
+            low.alias("low"), ((low > 0) & F.substring(text, low, 1).rlike(LETTERS)).alias("cut"), F.substring(text, low + 1, F.greatest(span["start"] - low, F.lit(0))).alias("before"),
             F.substring(text, span["end"] + 1, F.greatest(high - span["end"], F.lit(0))).alias("after"),
         )
 
@@ -116,7 +119,7 @@ def revealing_terms(docs: DataFrame, values: DataFrame) -> DataFrame:
     terms = mentions.select(
         "row", F.concat_ws(":", "kind", "value").alias("value"), F.xxhash64("before", "after").alias("context"),
         F.explode(F.concat(
-            F.transform(F.filter(located(F.col("before"), TERM, "term"), lambda t: t["start"] > 0), lambda t: _moved(t, F.col("low"))),
+            F.transform(F.filter(located(F.col("before"), TERM, "term"), lambda t: (t["start"] > 0) | ~F.col("cut")), lambda t: _moved(t, F.col("low"))),
             F.transform(F.filter(located(F.col("after"), TERM, "term"), lambda t: t["end"] < REACH), lambda t: _moved(t, F.col("end"))),
         )).alias("t"),
     ).select("row", "value", "context", "t.start", "t.end", F.col("t.value").alias("term"))

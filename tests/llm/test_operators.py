@@ -118,6 +118,15 @@ def test_words_that_only_occur_beside_a_value_are_hidden(spark):
     assert sum("the writer" in r[0] for r in clean) == 206 and sum("[email]" in r[0] for r in clean) == 6
 
 
+def test_a_revealing_word_at_the_start_of_a_text_is_hidden(spark):
+    # A made-up person and address.
+    rng = random.Random(10)
+    texts = [f"Quillfeather <anna@example.org> {prose(rng, 12)}" for _ in range(6)] + [prose(rng, 30) for _ in range(200)]
+    docs = with_row_numbers(make_docs(spark, texts).drop("row_number"))
+    clean = docs.join(pii.personal_data(docs).select("row_number", "spans"), "row_number").select(pii.sanitised(F.col("text"), F.col("spans"))).collect()
+    assert sum("[email]" in r[0] for r in clean) == 6 and not any("Quillfeather" in r[0] for r in clean)
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(5)
     texts = ["a b", "a b", "a c", None, ""]
