@@ -96,9 +96,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def shard_places(spark: SparkSession, base: str) -> DataFrame:
     """Shard and slot of each document in a shuffle into 24 shards that differ by one row at most."""
     text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, base, "documents").select("doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.sharded(docs, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return sharding.sharded(_table(spark, base, "documents"), SHARDS).select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 

@@ -29,20 +29,29 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def _is_whole_table(df: DataFrame) -> bool:
+    """Whether `df` is a table just as it is read from its files, with no filter or other step after it."""
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        return False
+    try:
+        df.select(df.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return False
+    return True
+
+
 def with_row_numbers(df: DataFrame, column: str = "row_number") -> DataFrame:
     """Number the rows of a table from 0 without gaps and without moving any of them.
 
     A row's number is its place in its file plus the rows of all files before it by path, so it
     stays the same however Spark splits the files over tasks, also when a task runs again. The
-    only thing gathered is one count per file. A frame that is not read straight from files is
-    stored first.
+    only thing gathered is one count per file. A frame that is not a whole table as read from its
+    files is stored first, as places in a file only fit all of its rows, each taken once.
     """
-    try:
-        place = df.metadataColumn("_metadata")
-        path, index = place["file_path"], place["row_index"]
-        df.select(index)
-    except AnalysisException:
-        return with_row_numbers(stored(df, "numbered-rows"), column)
+    if not _is_whole_table(df):
+        df = stored(df, "numbered-rows")
+    place = df.metadataColumn("_metadata")
+    path, index = place["file_path"], place["row_index"]
     file, first = unused_name(df, "file_of_row"), unused_name(df, "first_row_of_file")
     counts = df.select(path.alias(file)).groupBy(file).count().collect()
     firsts, total = [], 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.rows import stored, with_row_numbers
+from fleetlens.llm.rows import stored, unused_name, with_row_numbers
 
 LEAST_PAYLOAD = 100
 FILE_BYTES = 32 << 20
@@ -50,8 +50,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     archive without records. Spark's text writer makes the files, so a lost task is simply repeated.
     """
     html = F.coalesce("html", F.lit(""))
-    pages = with_row_numbers(pages.select("page_id", "url", "html"), "row").select(
-        "row", "page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), html.alias("html"),
+    number = unused_name(pages, "row_number")
+    pages = with_row_numbers(pages, number).select(
+        F.col(number).alias("row"), "page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), html.alias("html"),
         F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("bytes"),
     )
     first = F.struct(F.col("page_id").isNull().alias("unknown"), "page_id", "row")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import decontamination, html_text, mixing, ngram_join, pii, quality_rules, resampling, sharding, toxicity, warc
 from fleetlens.llm.queries import vocabulary_path
-from fleetlens.llm.rows import connected_components, with_row_numbers
+from fleetlens.llm.rows import _is_whole_table, connected_components, with_row_numbers
 from fleetlens.session import run_folder
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row_number int"
@@ -57,6 +57,15 @@ def test_all_operators_define_odd_and_empty_rows(spark, odd_docs, tmp_path):
             stage(docs).collect()
 
 
+def test_rows_of_filtered_and_repeated_tables_get_numbers_of_their_own(spark):
+    path = run_folder(spark, "numbers-test")
+    spark.range(20).repartition(2).write.parquet(path)
+    table = spark.read.parquet(path)
+    assert _is_whole_table(table) and not _is_whole_table(table.where("id % 3 = 0"))
+    for df in (table, table.where("id % 3 = 0"), table.select("id", F.explode(F.array(F.lit(1), F.lit(2))))):
+        assert sorted(r["row_number"] for r in with_row_numbers(df).collect()) == list(range(df.count()))
+
+
 def test_word_statistics_match_plain_python(spark):
     rng = random.Random(2)
     texts = ["", "é# a\n é# a\né# a\n\n \n", "a b c a b c a b", None] + [
