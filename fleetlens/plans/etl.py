@@ -26,7 +26,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import date_key, minutes_between, round_half_even, time_key
@@ -241,14 +241,18 @@ def on_time_split(fact: DataFrame) -> DataFrame:
     )
 
 
-def control_totals(fact_all: DataFrame, batch_id: int, run_time: dt.datetime) -> DataFrame:
-    """One control row totalling the given fact rows."""
-    return fact_all.agg(
+def _totals() -> list[Column]:
+    return [
         F.count(F.lit(1)).cast("bigint").alias("total_deliveries"),
         F.sum(F.col("revenue_per_delivery").cast("decimal(15,2)")).cast("decimal(15,2)").alias("total_revenue"),
         F.sum(F.col("fuel_consumed_liters").cast("decimal(12,2)")).cast("decimal(12,2)").alias("total_fuel_liters"),
         F.count_if(~F.col("is_on_time")).cast("bigint").alias("delayed_deliveries_count"),
-    ).select(
+    ]
+
+
+def control_totals(fact_all: DataFrame, batch_id: int, run_time: dt.datetime) -> DataFrame:
+    """One control row totalling the given fact rows."""
+    return fact_all.agg(*_totals()).select(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.lit(run_time).cast("timestamp_ntz").alias("extraction_date"),
         "total_deliveries",
@@ -403,16 +407,30 @@ def _write_fact(fact: DataFrame, wh: Warehouse, batch_id: int, empty: bool) -> N
     ).partitionBy("etl_batch_id").parquet(wh.fact)
 
 
+def _write_batch_totals(fact: DataFrame, wh: Warehouse, run_time: dt.datetime) -> None:
+    """Store one row of totals for each batch in `fact`, in place of the batch's earlier one."""
+    totals = fact.groupBy(F.col("etl_batch_id").cast("bigint").alias("batch_id")).agg(*_totals())
+    totals.withColumn("extraction_date", F.lit(run_time).cast("timestamp_ntz")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(wh.path("batch_totals"))
+
+
 def _write_control(spark: SparkSession, wh: Warehouse, fact: DataFrame, batch_id: int, run_time: dt.datetime) -> None:
     """Write the control row of a batch: totals of all batches so far, from the stored totals of each.
 
-    `fact` holds the batch's own rows. Only these are read again; a replay replaces the batch's row.
+    `fact` holds the batch's own rows. Only these are read again, and batches that were loaded without
+    totals; a replay replaces the batch's row.
     """
     mode = {"partitionOverwriteMode": "dynamic"}
     own = control_totals(fact, batch_id, run_time)
     own.write.mode("overwrite").options(**mode).partitionBy("batch_id").parquet(wh.path("batch_totals"))
     sums = [c for c in own.columns if c not in ("batch_id", "extraction_date")]
     every = spark.read.schema(own.schema).parquet(wh.path("batch_totals"))
+    loaded = read_fact(spark, wh).select("etl_batch_id").distinct()
+    missing = [r[0] for r in loaded.join(every, F.col("etl_batch_id") == F.col("batch_id"), "left_anti").collect()]
+    if missing:
+        _write_batch_totals(read_fact(spark, wh).filter(F.col("etl_batch_id").isin(missing)), wh, run_time)
+        every = spark.read.schema(own.schema).parquet(wh.path("batch_totals"))
     row = every.agg(*[F.sum(c).cast(own.schema[c].dataType).alias(c) for c in sums]).select(
         F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(run_time).cast("timestamp_ntz").alias("extraction_date"), *sums
     )
@@ -438,6 +456,7 @@ def backfill_days(
     medians = median_by(cands, ["day_batch"], "minutes", "day_median")
     fact = build_fact(cands.join(medians, "day_batch"), F.col("day_median"), F.col("day_batch"))
     fact.repartitionByRange("etl_batch_id", "delivery_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("etl_batch_id").parquet(wh.fact)
+    _write_batch_totals(read_fact(spark, wh).join(F.broadcast(medians.select(F.col("day_batch").alias("etl_batch_id"))), "etl_batch_id", "left_semi"), wh, run_time)
     snapshot_dimensions(read_fact(spark, wh), wh, run_time)
     return read_fact(spark, wh)
 

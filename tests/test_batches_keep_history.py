@@ -24,6 +24,19 @@ def static_overwrite(spark):
     spark.conf.set(key, before)
 
 
+def test_control_row_counts_batches_of_a_backfill_and_batches_without_totals(spark, sf0001):
+    t = Tables(spark, sf0001)
+    filled, copied = (etl.Warehouse(run_folder(spark, "totals-test")) for _ in range(2))
+    fact = etl.backfill_days(spark, t.deliveries, t.trips, filled)
+    assert spark.read.parquet(filled.path("batch_totals")).count() == fact.select("etl_batch_id").distinct().count()
+    fact.write.partitionBy("etl_batch_id").parquet(copied.fact)
+    for wh in (filled, copied):
+        etl.run_daily_increment(spark, t.deliveries, t.trips, wh, etl.latest_arrival_day(t.trips), 99999999)
+        row = etl.read_control(spark, wh).filter("batch_id = 99999999").first()
+        assert row["total_deliveries"] == fact.count() > 0
+        assert row["total_revenue"] == etl.control_totals(fact, 1, dt.datetime(2025, 1, 1)).first()["total_revenue"]
+
+
 def test_days_accumulate_and_a_replay_changes_nothing(spark, sf001, static_overwrite):
     t = Tables(spark, sf001)
     wh = etl.Warehouse(run_folder(spark, "days-test"))
