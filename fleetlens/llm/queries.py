@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, html_text, mixing, ngram_join, pii, quality_rules, resampling, sharding, toxicity, warc
+from fleetlens.llm import (
+    decontamination, html_text, mixing, ngram_join, periodic_runs, pii, quality_rules, resampling, sharding, simhash,
+    token_alignment, toxicity, warc,
+)
 from fleetlens.llm.rows import labelled_sample, stored, with_row_numbers
 from fleetlens.session import run_folder
 from fleetlens.sources.tables import table_path
@@ -20,6 +23,7 @@ from fleetlens.sources.tables import table_path
 SHARDS = 24
 TARGET_SAMPLE = 20_000
 VOCABULARY_FILE = "piece_bpe_32k.model"
+BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -118,3 +122,47 @@ def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
     sample = labelled_sample(_table(spark, base, "labels"), "quality", TARGET_SAMPLE)
     docs = _table(spark, base, "documents").select("doc_id", "text").join(sample, "doc_id", "left")
     return resampling.resampled(docs.withColumn("good", F.col("quality") == 1), "good")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each of `docs`, its longest run, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")
+    )))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("run"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    length, period = F.col("run.length"), -F.col("run.period")
+    return found.select(
+        "doc_id", "n_runs", (-F.col("run.start")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def simhash_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash fingerprint of each document, and the component of documents with nearly the same one."""
+    return simhash_components(_table(spark, base, "documents"))
+
+
+def simhash_components(docs: DataFrame) -> DataFrame:
+    """Fingerprints as 16 hexadecimal digits, with the components of `docs`."""
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return simhash.simhash_components(docs).select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies align in each document, and how usual its links are in the corpus."""
+    return token_links(with_row_numbers(_table(spark, base, "documents")))
+
+
+def token_links(docs: DataFrame) -> DataFrame:
+    """Token groups of `docs` (with row numbers) as counts and a digest, with the corpus counts of their links."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY_FILE)
+    found = token_alignment.aligned(docs, vocabulary, vocabulary_path())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = stored(found.withColumn("groups_sha256", digest).drop("groups"), "token-groups")
+    return token_alignment.with_corpus_links(found).select(
+        "doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256"
+    )
