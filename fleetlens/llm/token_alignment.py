@@ -14,25 +14,29 @@ joined in a tree over several tasks.
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.rows import stored
+from fleetlens.llm.words import BLOCK_BYTES
 
 PART_BYTES = 1 << 16
 FAN_IN = 8
 FREQUENT_PAIRS = 250_000
-CACHED_PIECES, CACHED_CHARS = 300_000, 1 << 25
+# How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r"(?<=\S)(?= )")
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 LINKS = "array<struct<a:int,b:int,links:bigint>>"
@@ -48,7 +52,7 @@ _FRAGMENT = pa.schema([
 
 @dataclass
 class Groups:
-    """Aligned groups of consecutive pieces; not exact if some tokens do not give back the text."""
+    """Aligned groups of a stretch of text; not exact if some tokens do not give back the text."""
 
     counts: np.ndarray = field(default_factory=lambda: np.zeros(4, np.int64))
     text: str = ""
@@ -57,91 +61,117 @@ class Groups:
     is_exact: bool = True
 
 
-def joined(parts: list[Groups], times: np.ndarray | None = None) -> Groups:
-    """Groups of neighbouring pieces as one; `times` says how often each one's counts and links are taken."""
-    times = np.ones(len(parts), np.int64) if times is None else times
-    pairs, at = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
-    links = np.concatenate([p.links * n for p, n in zip(parts, times.tolist())])
-    sums = np.zeros(len(pairs), np.int64)
-    np.add.at(sums, at, links)
+def joined(parts: list[Groups]) -> Groups:
+    """Groups of neighbouring stretches as one."""
+    pairs, links = _summed(np.concatenate([p.pairs for p in parts]), np.concatenate([p.links for p in parts]))
     return Groups(
-        times @ np.array([p.counts for p in parts]), ";".join(p.text for p in parts if p.text), pairs, sums,
-        all(p.is_exact for p in parts),
+        sum(p.counts for p in parts), ";".join(p.text for p in parts if p.text), pairs, links, all(p.is_exact for p in parts)
     )
 
 
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of each one's values."""
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[first], np.add.reduceat(values, first) if len(first) else values
+
+
 class Aligner:
-    """Aligns pieces of text that start with a blank, and remembers the frequent ones."""
+    """Encodes texts that start with a blank with both vocabularies and aligns the tokens."""
 
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        self.a = Tokenizer.from_file(byte_vocabulary)
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
+
+        with open(byte_vocabulary, encoding="utf-8") as file:
+            tokens = json.load(file)["model"]["vocab"]
+        byte_of = _level_bytes()
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in tokens.items() if set(t) <= byte_of.keys()}
+        ranks = {t: i for t, i in ranks.items() if t != b"<|endoftext|>"}
+        self.a = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_file=piece_vocabulary)
-        self.bytes_a = {i: _level_bytes(t, sorted(ByteLevel.alphabet())) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [
-            bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
+            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)
         ]
-        self.blank = self.b.piece_to_id("▁")
-        self.known: dict[str, Groups] = {}
-        self.chars = 0
-
-    def pieces(self, pieces: list[str]) -> list[Groups]:
-        """The groups of each piece."""
-        new = list({p for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > CACHED_PIECES or self.chars > CACHED_CHARS:
-            self.known, self.chars, new = {}, 0, list(set(pieces))
-        if new:
-            of_a = self.a.encode_batch_fast(new, add_special_tokens=False)
-            of_b = self.b.encode([p[1:] for p in new], num_threads=1)
-            for piece, a, b in zip(new, of_a, of_b):
-                self.known[piece] = self._aligned(piece.encode(), a.ids, b or [self.blank])
-                self.chars += len(piece)
-        return [self.known[p] for p in pieces]
-
-    def _aligned(self, data: bytes, a: list[int], b: list[int]) -> Groups:
-        of_a, of_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(of_a) != data or b"".join(of_b) != data:
-            return Groups(is_exact=False)
-        ends_a, ends_b = np.cumsum([len(x) for x in of_a]), np.cumsum([len(x) for x in of_b])
-        common = np.intersect1d(ends_a, ends_b)
-        to_a, to_b = np.searchsorted(ends_a, common) + 1, np.searchsorted(ends_b, common) + 1
-        texts, pairs, i, j = [], Counter(), 0, 0
-        for k, m in zip(to_a.tolist(), to_b.tolist()):
-            own, other = a[i:k], b[j:m]
-            texts.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            for x, n in Counter(own).items():
-                for y, o in Counter(other).items():
-                    pairs[x << 32 | y] += n * o
-            i, j = k, m
-        counts = np.array([len(a), len(b), len(texts), sum(pairs.values())])
-        return Groups(counts, ";".join(texts), np.array([*pairs], np.int64), np.array([*pairs.values()], np.int64))
+        self.blank = self.b.piece_to_id("\u2581")
+        self.size_a = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.size_a[list(ranks.values())] = [len(t) for t in ranks]
+        self.size_b = np.array([len(x) for x in self.bytes_b])
+        self.n_ids = max(len(self.size_a), len(self.size_b))
+        self.signs = np.array([sign + str(i) for sign in ";|," for i in range(self.n_ids)], object)
 
     def text(self, text: str) -> Groups:
-        """The groups of a text that starts with a blank."""
-        pieces = _CUT.split(text)
-        found = self.pieces(pieces)
-        place = {p: k for k, p in enumerate(dict.fromkeys(pieces))}
-        times = np.bincount([place[p] for p in pieces])
-        out = joined([self.known[p] for p in place], times)
-        out.text = ";".join(g.text for g in found)
+        return self.texts([text])[0]
+
+    def texts(self, texts: list[str]) -> list[Groups]:
+        """The groups of each text."""
+        all_a = [self.a.encode_ordinary(t) for t in texts]
+        all_b = [ids or [self.blank] for ids in self.b.encode([t[1:] for t in texts], num_threads=1)]
+        exact = [b"".join([self.bytes_b[i] for i in ids]) == t.encode() for t, ids in zip(texts, all_b)]
+        all_a = [ids if ok else [] for ids, ok in zip(all_a, exact)]
+        all_b = [ids if ok else [] for ids, ok in zip(all_b, exact)]
+        to_a, to_b = (np.cumsum([0, *[len(ids) for ids in side]]) for side in (all_a, all_b))
+        a, b = (np.fromiter(itertools.chain.from_iterable(side), np.int64) for side in (all_a, all_b))
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        closes_a, closes_b = _is_in(end_a, end_b), _is_in(end_b, end_a)
+        group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        last = np.r_[0, np.cumsum(closes_a)][to_a]  # groups up to the end of each text
+        bounds, keys, links = self._links(a, b, group_a, group_b, last)
+        signs = self._signs(a, b, group_a, group_b)
+        out = []
+        for k, ok in enumerate(exact):
+            own = slice(bounds[k], bounds[k + 1])
+            n_a, n_b = to_a[k + 1] - to_a[k], to_b[k + 1] - to_b[k]
+            line = "".join(signs[to_a[k] + to_b[k] : to_a[k + 1] + to_b[k + 1]].tolist())
+            counts = np.array([n_a, n_b, last[k + 1] - last[k], links[own].sum()])
+            out.append(Groups(counts, line[1:], keys[own], links[own], ok))
         return out
 
-
-def _level_bytes(token: str, alphabet: list[str]) -> bytes:
-    """Bytes of a byte-level token: printable bytes stand for themselves, the rest in order for characters from U+0100 on."""
-    return bytes(_byte_of(tuple(alphabet))[c] for c in token)
-
-
-@lru_cache(maxsize=1)
-def _byte_of(alphabet: tuple[str, ...]) -> dict[str, int]:
-    others = iter(b for b in range(256) if chr(b) not in alphabet)
-    return {c: ord(c) if ord(c) < 256 else next(others) for c in alphabet}
+    def _links(self, a, b, group_a, group_b, last) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Linked pairs of each text with their number of links: bounds per text, a << 32 | b, links.
+
+        Equal tokens of a group are counted first, so a long group of few tokens makes few pairs.
+        """
+        (own, times), (other, others) = (
+            _summed(group * self.n_ids + ids, np.ones(len(ids), np.int64)) for group, ids in ((group_a, a), (group_b, b))
+        )
+        partners = np.bincount(other // self.n_ids, minlength=last[-1])
+        first = np.cumsum(partners) - partners
+        n = partners[own // self.n_ids]
+        left = np.repeat(np.arange(len(own)), n)
+        right = np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n) + first[own[left] // self.n_ids]
+        text = np.searchsorted(last, own[left] // self.n_ids, side="right") - 1
+        pairs = own[left] % self.n_ids * self.n_ids + other[right] % self.n_ids
+        keys, links = _summed(text * self.n_ids**2 + pairs, times[left] * others[right])
+        bounds = np.searchsorted(keys, np.arange(len(last)) * self.n_ids**2)
+        pairs = keys % self.n_ids**2
+        return bounds, pairs // self.n_ids << 32 | pairs % self.n_ids, links
+
+    def _signs(self, a, b, group_a, group_b) -> np.ndarray:
+        """All token numbers with the sign before each: ';' opens a group, '|' its second side, ',' the next token."""
+        codes = np.empty(len(a) + len(b), np.int64)
+        n_groups = int(group_a[-1]) + 1 if len(a) else 0
+        until_a, until_b = (np.cumsum(np.bincount(g, minlength=n_groups)) for g in (group_a, group_b))
+        for ids, group, before, sign in ((a, group_a, np.r_[0, until_b][group_a], 0), (b, group_b, until_a[group_b], 1)):
+            opens = np.r_[True, group[1:] != group[:-1]][: len(group)]
+            codes[np.arange(len(ids)) + before] = np.where(opens, sign, 2) * self.n_ids + ids
+        return self.signs[codes]
+
+
+def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the ascending `values` occur among the ascending `others`."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    return others[np.minimum(np.searchsorted(others, values), len(others) - 1)] == values
+
+
+def _level_bytes() -> dict[str, int]:
+    """Characters of byte-level tokens: printable bytes stand for themselves, the others for U+0100 and up, in order."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
 @lru_cache(maxsize=1)
@@ -149,6 +179,15 @@ def _aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(SparkFiles.get(byte_file), SparkFiles.get(piece_file))
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of a batch (text last) in runs of about `BLOCK_BYTES` of text."""
+    size = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy()
+    run = np.cumsum(size) // BLOCK_BYTES
+    bounds = np.r_[0, np.flatnonzero(np.diff(run)) + 1, batch.num_rows]
+    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        yield batch.slice(low, high - low)
+
+
 @dataclass
 class Fragment:
     """Part of a text: open text, and unless it `is_open` as a whole, aligned groups and open text after them."""
@@ -275,14 +314,16 @@ def aligned(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, row: s
         docs.sparkSession.sparkContext.addFile(path)
     files = (os.path.basename(byte_vocabulary), os.path.basename(piece_vocabulary))
 
-    @F.arrow_udf("struct<" + re.sub(r"(\w) (\w)", r"\1:\2", ALIGNED) + ">")
-    def groups_of(texts: pa.Array) -> pa.Array:
-        found = [_exact(_aligner(*files).text(" " + t)) if t else Groups() for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays(_columns(found), fields=[pa.field(*f) for f in _ALIGNED])
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (block for batch in batches for block in _blocks(batch)):
+            texts = rows.column("text").to_pylist()
+            found = iter(_aligner(*files).texts([" " + t for t in texts if t]))
+            columns = _columns([_exact(next(found)) if t else Groups() for t in texts])
+            yield pa.RecordBatch.from_arrays([*rows.columns[:2], *columns], names=["row", "doc_id", *[c for c, _ in _ALIGNED]])
 
     docs = docs.select(F.col(row).alias("row"), "doc_id", "text")
     is_long = F.coalesce(F.octet_length("text") > part_bytes, F.lit(False))
-    short = docs.where(~is_long).select("row", "doc_id", groups_of("text").alias("found")).select("row", "doc_id", "found.*")
+    short = docs.where(~is_long).mapInArrow(align, f"row bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, {ALIGNED}")
     long = docs.where(is_long)
     long = long.select("row", "doc_id").join(_of_long_texts(long, files, part_bytes), "row")
     return short.unionByName(long).withColumnRenamed("row", row)
