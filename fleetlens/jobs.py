@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from fleetlens.functions.expressions import is_missing_id
 from fleetlens.operators import scd
 from fleetlens.plans import etl, kpis, quality, reports, telemetry, warehouse
 from fleetlens.session import run_folder
@@ -468,14 +469,19 @@ def delivery_latest_status(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_delivery_status(spark, f"{folder}/state")
 
 
-def verify_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    store = telemetry.delivery_latest_status(telemetry_updates(t))
-    return telemetry.verify_deliveries(t.verify_requests, store)
-
+def verify_deliveries(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Answer all verification requests from the stored status of deliveries.
 
-def telemetry_updates(t: Tables) -> DataFrame:
-    return t.delivery_updates.dropDuplicates(["update_id"])
+    ``state`` is a status store that :func:`streaming.jobs.delivery_status_stream` keeps. Without one, the
+    update feed is run into a new store first.
+    """
+    requests = Tables(spark, base).verify_requests
+    if state is None:
+        folder = run_folder(spark, "delivery_status")
+        state = f"{folder}/state"
+        streams.delivery_status_stream(spark, base, state, f"{folder}/checkpoint")
+    asked = requests.filter(~is_missing_id("delivery_id"))
+    return telemetry.verify_deliveries(requests, streams.delivery_states(state).read_for(asked))
 
 
 def estimate_eta(spark: SparkSession, base: str) -> DataFrame:

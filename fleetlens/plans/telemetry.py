@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import is_missing_id, planar_km, round_half_even
+from fleetlens.operators.state_table import latest_by
 
 # Speed assumed when a ping reports none, km/h.
 DEFAULT_SPEED_KMH = 60.0
@@ -35,12 +36,6 @@ def _plus_hours_to_second(ts: Column, hours: Column) -> Column:
 # ---------------------------------------------------------------- status store and verification
 
 
-def latest_by(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
-    """Per ``keys``, the ``values`` of the row that is last by ``order``, combined before the shuffle."""
-    picked = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(o) for o in order]))
-    return df.groupBy(*keys).agg(picked.alias("__last")).select(*keys, *[F.col(f"__last.{v}").alias(v) for v in values])
-
-
 def delivery_latest_status(updates: DataFrame) -> DataFrame:
     """Current status per delivery: its latest update by ``ts``, then ``update_id``."""
     latest = latest_by(
@@ -151,7 +146,7 @@ def eta_by_window(pings: DataFrame) -> DataFrame:
     return latest_by(
         w, ["window_start", "window_end", "vehicle_id"], ["ts", "event_id"],
         ["ts", "event_id", "eta", "estimated_minutes", "distance_km"],
-    ).drop("ts")
+    )
 
 
 # ---------------------------------------------------------------- route deviation

@@ -11,10 +11,10 @@ state lives in the sink tables themselves:
 
 * pings and alerts are stored by event date. A micro-batch is compared only
   with the stored rows of the dates it holds;
-* the current state of vehicles and deliveries is a table with one row per
-  key (see :func:`update_state`);
-* ``eta_refresh`` stores each micro-batch's candidates per window and vehicle;
-  readers take the last one.
+* the current state of vehicles and deliveries has one row per key, in hash
+  parts. A micro-batch rewrites only the parts of the keys it holds;
+* estimates per window have one row per window and vehicle, in parts of one
+  hour. A late ping reopens only the hour of its own window.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.state_table import StateTable, hash_part, path_exists
 from fleetlens.plans import telemetry
 from fleetlens.sources.schemas import schema
 from fleetlens.sources.tables import table_path
@@ -46,12 +47,6 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None
     return reader.parquet(stream_path(base, name))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
     """Write the rows of a micro-batch, partitioned by ``by`` and the batch; a replay replaces them."""
     df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
@@ -61,37 +56,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
 
 def _not_stored(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, ddl: str) -> DataFrame:
     """The rows that no earlier micro-batch stored, matched on event date and id; reads only the dates of ``rows``."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return rows
-    span = rows.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
+    dates = [r["event_date"] for r in rows.select("event_date").distinct().collect()]
     before = spark.read.schema(f"{ddl}, batch_id bigint").parquet(path).filter(
-        F.col("event_date").between(F.lit(span["first"]), F.lit(span["last"])) & (F.col("batch_id") < batch_id)
+        F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id)
     )
     return rows.join(before.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
 
 
-def update_state(spark: SparkSession, rows: DataFrame, state: str, batch_id: int, key: str, order: list[str]) -> None:
-    """Fold a micro-batch into the table of the last row per ``key``.
-
-    The table has two slots. Each micro-batch reads the slot of the one before it and replaces the other,
-    so it can be replayed, and a state of any age takes the room of two copies.
-    """
-    before = f"{state}/slot={(batch_id + 1) % 2}"
-    if _exists(spark, before):
-        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(before))
-    last = telemetry.latest_by(rows, [key], order, [c for c in rows.columns if c != key])
-    last.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-        f"{state}/slot={batch_id % 2}"
-    )
-
-
-def read_state(spark: SparkSession, state: str, ddl: str) -> DataFrame:
-    """The state after the last micro-batch, one row per key."""
-    slots = spark.read.schema(f"{ddl}, batch_id bigint, slot int").parquet(state)
-    newest = slots.agg(F.max("batch_id").alias("b")).first()["b"]
-    return slots.filter(F.col("batch_id") == newest).drop("batch_id", "slot")
-
-
 def run_stream(
     stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True,
     processing_time: str | None = None,
@@ -176,34 +149,23 @@ ETA_WINDOW_DDL = (
 )
 
 
-def eta_refresh(spark: SparkSession, base: str, log: str, checkpoint: str, available_now: bool = True):
-    """Per five-minute window and vehicle, keep the latest evaluated ping's estimate.
+def eta_windows(path: str) -> StateTable:
+    """Last estimate per five-minute window and vehicle, in parts of one hour."""
+    hour = lambda: F.date_format(F.to_utc_timestamp("window_start", F.current_timezone()), "yyyyMMddHH")
+    return StateTable(path, ETA_WINDOW_DDL, ("window_start", "window_end", "vehicle_id"), ("ts", "event_id"), hour)
 
-    Each micro-batch stores its own per-(window, vehicle) candidates; late
-    pings reopen their window simply by adding a candidate.
-    """
+
+def eta_refresh(spark: SparkSession, base: str, windows: str, checkpoint: str, available_now: bool = True):
+    """Per five-minute window and vehicle, keep the latest evaluated ping's estimate."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pings = telemetry.unique_pings(batch)
-        ok = telemetry.estimate_eta(pings).filter(F.col("status_code") == 200)
-        w = ok.withColumn("__w", F.window("_ts", telemetry.WINDOW)).select(
-            F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), "*"
-        ).withColumnRenamed("_ts", "ts")
-        cands = telemetry.latest_by(
-            w, ["window_start", "window_end", "vehicle_id"], ["ts", "event_id"],
-            ["ts", "event_id", "eta", "estimated_minutes", "distance_km"],
-        )
-        _write_batch(cands, log, batch_id)
+        eta_windows(windows).update(telemetry.eta_by_window(batch), batch_id)
 
     return run_stream(read_stream(spark, base, "vehicle_pings"), handle, checkpoint, available_now)
 
 
-def read_eta_windows(spark: SparkSession, log: str) -> DataFrame:
-    stored = spark.read.schema(f"{ETA_WINDOW_DDL}, batch_id bigint").parquet(log)
-    return telemetry.latest_by(
-        stored, ["window_start", "window_end", "vehicle_id"], ["ts", "event_id"],
-        ["event_id", "eta", "estimated_minutes", "distance_km"],
-    )
+def read_eta_windows(spark: SparkSession, windows: str) -> DataFrame:
+    return eta_windows(windows).read(spark).drop("ts")
 
 
 STATUS_DDL = (
@@ -212,18 +174,22 @@ STATUS_DDL = (
 )
 
 
+def delivery_states(path: str) -> StateTable:
+    """Current status per delivery."""
+    return StateTable(path, STATUS_DDL, ("delivery_id",), ("updated_at", "update_id"), hash_part("delivery_id", 64))
+
+
 def delivery_status_stream(spark: SparkSession, base: str, state: str, checkpoint: str, available_now: bool = True):
     """Keep a table with the current status of every delivery from the stream of status updates."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = telemetry.delivery_latest_status(batch)
-        update_state(spark, latest, state, batch_id, "delivery_id", ["updated_at", "update_id"])
+        delivery_states(state).update(telemetry.delivery_latest_status(batch), batch_id)
 
     return run_stream(read_stream(spark, base, "delivery_updates"), handle, checkpoint, available_now)
 
 
 def read_delivery_status(spark: SparkSession, state: str) -> DataFrame:
-    return read_state(spark, state, STATUS_DDL)
+    return delivery_states(state).read(spark)
 
 
 VEHICLE_STATE_DDL = (
@@ -233,15 +199,19 @@ VEHICLE_STATE_DDL = (
 )
 
 
+def vehicle_states(path: str) -> StateTable:
+    """Latest tracked state per vehicle."""
+    return StateTable(path, VEHICLE_STATE_DDL, ("vehicle_id",), ("timestamp", "event_id"), hash_part("vehicle_id", 16))
+
+
 def vehicle_state_stream(spark: SparkSession, base: str, state: str, checkpoint: str, available_now: bool = True):
     """Keep a table with the latest tracked state of every vehicle from the stream of pings."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = telemetry.vehicle_latest_state(batch)
-        update_state(spark, latest, state, batch_id, "vehicle_id", ["timestamp", "event_id"])
+        vehicle_states(state).update(telemetry.vehicle_latest_state(batch), batch_id)
 
     return run_stream(read_stream(spark, base, "vehicle_pings"), handle, checkpoint, available_now)
 
 
 def read_vehicle_state(spark: SparkSession, state: str) -> DataFrame:
-    return read_state(spark, state, VEHICLE_STATE_DDL).drop("event_id")
+    return vehicle_states(state).read(spark).drop("event_id")
