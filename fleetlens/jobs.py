@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import is_missing_id
 from fleetlens.operators import scd
-from fleetlens.plans import etl, kpis, quality, reports, telemetry, warehouse
+from fleetlens.plans import etl, history, kpis, quality, reports, telemetry, warehouse
 from fleetlens.session import run_folder
 from fleetlens.sources.schemas import OPERATIONAL_TABLES
 from fleetlens.sources import storage
@@ -244,18 +244,44 @@ def fact_as_of_batch(spark: SparkSession, base: str, batch_id: int | None = None
     Default ``batch_id``: the day 30 days before the latest arrival day, the
     oldest point the 30-day history keeps.
     """
-    t = Tables(spark, base)
-    wh = etl.Warehouse(run_folder(spark, "etl_history"))
-    etl.backfill_days(spark, t.deliveries, t.trips, wh)
+    wh = _backfilled(spark, base)
     if batch_id is None:
-        batch_id = int((etl.latest_arrival_day(t.trips) - dt.timedelta(days=30)).strftime("%Y%m%d"))
+        batch_id = int((etl.latest_arrival_day(Tables(spark, base).trips) - dt.timedelta(days=30)).strftime("%Y%m%d"))
     return etl.read_as_of(spark, wh, batch_id)
 
 
 def tolerant_fact_load(spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID) -> DataFrame:
-    """Load the ETL's rows into the typed warehouse fact; rejects go to a quarantine table."""
+    """Load the ETL's rows into the 26-column warehouse fact; rejects go to a quarantine table."""
     run = _etl_run(spark, base, batch_id, None)
-    return etl.tolerant_load(spark, run.fact, run.warehouse)
+    folder = run_folder(spark, "warehouse")
+    db = _db_name(folder)
+    warehouse.create_warehouse(spark, db, folder, (warehouse.FACT,))
+    return etl.tolerant_load(spark, run.fact, f"{db}.{warehouse.FACT}", f"{folder}/fact_quarantine", batch_id)
+
+
+def _backfilled(spark: SparkSession, base: str) -> etl.Warehouse:
+    t = Tables(spark, base)
+    wh = etl.Warehouse(run_folder(spark, "etl_history"))
+    etl.backfill_days(spark, t.deliveries, t.trips, wh)
+    return wh
+
+
+def etl_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Load the whole history into an empty warehouse, one batch per arrival day; return the control rows."""
+    return etl.read_control(spark, _backfilled(spark, base)).orderBy("batch_id")
+
+
+def dimensions_as_of_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Dimension members after each daily load of the last 30 days."""
+    return history.dimensions_as_of_batches(spark, _backfilled(spark, base).root)
+
+
+def etl_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Write every delivery that the ETL leaves out, with its reason, to a quarantine table; return it."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "etl_rejects")
+    etl.rejects(t.deliveries, t.trips).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 # ---------------------------------------------------------------- warehouse
@@ -484,6 +510,17 @@ def verify_deliveries(spark: SparkSession, base: str, state: str | None = None)
     return telemetry.verify_deliveries(requests, streams.delivery_states(state).read_for(asked))
 
 
+def delivery_status_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Write the deliveries with their current status, and updates of unknown deliveries apart; return the former."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "deliveries_merged")
+    streams.delivery_status_stream(spark, base, f"{folder}/state", f"{folder}/checkpoint")
+    store = streams.read_delivery_status(spark, f"{folder}/state")
+    telemetry.merge_delivery_status(t.deliveries, store).write.parquet(f"{folder}/deliveries")
+    store.join(t.deliveries.select("delivery_id"), "delivery_id", "left_anti").write.parquet(f"{folder}/unknown_updates")
+    return spark.read.parquet(f"{folder}/deliveries")
+
+
 def estimate_eta(spark: SparkSession, base: str) -> DataFrame:
     pings = telemetry.unique_pings(Tables(spark, base).vehicle_pings)
     return telemetry.estimate_eta(pings).select(*telemetry.ETA_COLUMNS)
@@ -568,13 +605,17 @@ def operational_append(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cold_archive(spark: SparkSession, base: str) -> DataFrame:
-    """Archive trips and deliveries as CSV and pings as JSON lines; return deliveries read back."""
+    """Archive trips and deliveries as CSV and pings as JSON lines, read all back and compare; return deliveries."""
     t = Tables(spark, base)
     folder = run_folder(spark, "archive")
     storage.archive_csv(t.trips, f"{folder}/trips_csv")
     storage.archive_csv(t.deliveries, f"{folder}/deliveries_csv")
     storage.archive_json(t.vehicle_pings, f"{folder}/vehicle_pings_json")
-    return storage.read_csv_archive(spark, f"{folder}/deliveries_csv", "deliveries")
+    copies = {n: storage.read_csv_archive(spark, f"{folder}/{n}_csv", n) for n in ("trips", "deliveries")}
+    copies["vehicle_pings"] = storage.read_json_archive(spark, f"{folder}/vehicle_pings_json", "vehicle_pings")
+    for name, copy in copies.items():
+        storage.require_same_rows(copy, t.get(name), name)
+    return copies["deliveries"]
 
 
 def raw_json_staging(spark: SparkSession, base: str, load_timestamp: dt.datetime | None = None) -> DataFrame:
@@ -588,15 +629,15 @@ def raw_json_staging(spark: SparkSession, base: str, load_timestamp: dt.datetime
 
 
 def trip_delivery_layout(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
-    """Lay trips out by departure month and deliveries by trip bucket; return trips as read back."""
+    """Lay trips out by departure month and trip bucket, deliveries by trip bucket; return trips as read back."""
     t = Tables(spark, base)
     folder = run_folder(spark, "layout")
-    storage.write_trip_layout(t.trips, f"{folder}/trips")
     db = _db_name(folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{folder}'")
+    storage.write_trip_layout(t.trips, f"{db}.trips", f"{folder}/trips", buckets)
     storage.write_delivery_buckets(spark, t.deliveries, f"{db}.deliveries", f"{folder}/deliveries", buckets)
     cols = [f.name for f in t.trips.schema.fields]
-    return spark.read.parquet(f"{folder}/trips").select(*cols, "departure_month")
+    return spark.table(f"{db}.trips").select(*cols, "departure_month")
 
 
 def delivered_subset(spark: SparkSession, base: str) -> DataFrame:

@@ -52,8 +52,11 @@ class StateTable:
         written = rows.groupBy("part", "slot").agg(F.max("batch_id").alias("batch_id"))
         return written.groupBy("part").agg(F.max_by("slot", "batch_id").alias("slot"))
 
-    def update(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Fold the rows of a batch into the table; returns the parts that were written."""
+    def update(self, rows: DataFrame, batch_id: int, keep: Column | None = None) -> list[str]:
+        """Fold the rows of a batch into the table; returns the parts that were written.
+
+        With ``keep``, other rows of these parts are left out from now on.
+        """
         spark = rows.sparkSession
         columns = StructType.fromDDL(self.ddl).names
         rows = rows.select(*columns).withColumn("part", self.part()).checkpoint()
@@ -65,6 +68,7 @@ class StateTable:
             used = F.concat_ws("/", "part", "slot").isin([f"{p}/{s}" for p, s in slots.items()])
             rows = rows.unionByName(before.where(used).select(*columns, "part"))
         last = latest_by(rows, ["part", *self.keys], list(self.order), [c for c in columns if c not in self.keys])
+        last = last if keep is None else last.where(keep)
         free = F.when(F.col("part").isin([p for p, s in slots.items() if s == 0]), 1).otherwise(0)
         last.repartition("part").select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"), "part", free.alias("slot")).write.mode(
             "overwrite"

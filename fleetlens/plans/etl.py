@@ -26,12 +26,14 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import date_key, minutes_between, round_half_even, time_key
 from fleetlens.operators.median import median_by, median_of
+from fleetlens.operators.state_table import path_exists
 from fleetlens.operators.tolerant import Target, check_rows, typed_rows
+from fleetlens.plans import history
 
 log = logging.getLogger(__name__)
 
@@ -94,8 +96,8 @@ FACT_DDL = (
 )
 
 CONTROL_DDL = (
-    "batch_id bigint, extraction_date timestamp_ntz, total_deliveries bigint, total_revenue decimal(15,2), "
-    "total_fuel_liters decimal(12,2), delayed_deliveries_count bigint"
+    "batch_id bigint, extraction_date timestamp_ntz, total_deliveries bigint, total_revenue decimal(38,2), "
+    "total_fuel_liters decimal(38,2), delayed_deliveries_count bigint"
 )
 
 MEMBERS_DDL = "dimension string, member_id bigint, status string, customer_name string, customer_type string"
@@ -244,8 +246,8 @@ def on_time_split(fact: DataFrame) -> DataFrame:
 def _totals() -> list[Column]:
     return [
         F.count(F.lit(1)).cast("bigint").alias("total_deliveries"),
-        F.sum(F.col("revenue_per_delivery").cast("decimal(15,2)")).cast("decimal(15,2)").alias("total_revenue"),
-        F.sum(F.col("fuel_consumed_liters").cast("decimal(12,2)")).cast("decimal(12,2)").alias("total_fuel_liters"),
+        F.sum(F.col("revenue_per_delivery").cast("decimal(28,2)")).cast("decimal(38,2)").alias("total_revenue"),
+        F.sum(F.col("fuel_consumed_liters").cast("decimal(28,2)")).cast("decimal(38,2)").alias("total_fuel_liters"),
         F.count_if(~F.col("is_on_time")).cast("bigint").alias("delayed_deliveries_count"),
     ]
 
@@ -286,11 +288,14 @@ def read_control(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return rows.select("batch_id", *[c for c in rows.columns if c != "batch_id"])
 
 
-def _fact_exists(spark: SparkSession, wh: Warehouse) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(wh.fact)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def _batches(spark: SparkSession, wh: Warehouse) -> set[int]:
+    """Ids of the loaded batches, from the names of the fact's partition folders."""
+    if not path_exists(spark, wh.fact):
+        return set()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(wh.fact)
+    folders = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName().partition("=") for f in folders]
+    return {int(value) for name, _, value in names if name == "etl_batch_id"}
 
 
 def run_etl(
@@ -324,6 +329,7 @@ def run_etl(
             log.exception("dimension load failed for batch %s", batch_id)
             errors += 1
         written = read_fact(spark, wh).filter(F.col("etl_batch_id") == batch_id)
+        history.record_load(spark, wh.root, written, batch_id, run_time.date())
         split = on_time_split(written).first()
         log.info("batch %s: %s on time, %s late", batch_id, split["on_time"], split["late"])
         _write_control(spark, wh, written, batch_id, run_time)
@@ -378,13 +384,14 @@ def run_daily_increment(
     hi = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
     day_trips = trips.filter((F.col("arrival_datetime") >= lo) & (F.col("arrival_datetime") < hi))
     cands = derive_kpis(extract(deliveries, day_trips, FACT_SOURCE_COLUMNS)).filter(quality_rule())
-    if _fact_exists(spark, wh):
+    if path_exists(spark, wh.fact):
         cands = cands.checkpoint()
         cands = cands.join(_loaded_ids(spark, wh, cands, batch_id), "delivery_id", "left_anti")
     cands = cands.checkpoint()
     median = median_of(cands, "minutes")
     _write_fact(build_fact(cands, F.lit(median).cast("double"), batch_id), wh, batch_id, empty=median is None)
     written = read_fact(spark, wh).filter(F.col("etl_batch_id") == batch_id)
+    history.record_load(spark, wh.root, written, batch_id, day)
     _write_control(spark, wh, written, batch_id, run_time)
     return written
 
@@ -426,8 +433,7 @@ def _write_control(spark: SparkSession, wh: Warehouse, fact: DataFrame, batch_id
     own.write.mode("overwrite").options(**mode).partitionBy("batch_id").parquet(wh.path("batch_totals"))
     sums = [c for c in own.columns if c not in ("batch_id", "extraction_date")]
     every = spark.read.schema(own.schema).parquet(wh.path("batch_totals"))
-    loaded = read_fact(spark, wh).select("etl_batch_id").distinct()
-    missing = [r[0] for r in loaded.join(every, F.col("etl_batch_id") == F.col("batch_id"), "left_anti").collect()]
+    missing = sorted(_batches(spark, wh) - {r["batch_id"] for r in every.select("batch_id").collect()})
     if missing:
         _write_batch_totals(read_fact(spark, wh).filter(F.col("etl_batch_id").isin(missing)), wh, run_time)
         every = spark.read.schema(own.schema).parquet(wh.path("batch_totals"))
@@ -456,67 +462,54 @@ def backfill_days(
     medians = median_by(cands, ["day_batch"], "minutes", "day_median")
     fact = build_fact(cands.join(medians, "day_batch"), F.col("day_median"), F.col("day_batch"))
     fact.repartitionByRange("etl_batch_id", "delivery_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("etl_batch_id").parquet(wh.fact)
-    _write_batch_totals(read_fact(spark, wh).join(F.broadcast(medians.select(F.col("day_batch").alias("etl_batch_id"))), "etl_batch_id", "left_semi"), wh, run_time)
-    snapshot_dimensions(read_fact(spark, wh), wh, run_time)
+    days = [r["day_batch"] for r in medians.select("day_batch").collect()]
+    loaded = read_fact(spark, wh).filter(F.col("etl_batch_id").isin(days))
+    _write_batch_totals(loaded, wh, run_time)
+    history.record_backfill(spark, wh.root, loaded, {d: dt.datetime.strptime(str(d), "%Y%m%d").date() for d in days})
+    _write_running_control(spark, wh, days)
     return read_fact(spark, wh)
 
 
+def _write_running_control(spark: SparkSession, wh: Warehouse, batches: list[int]) -> None:
+    """Write one control row for each of ``batches``: its totals and those of all batches before it."""
+    totals = spark.read.schema(CONTROL_DDL).parquet(wh.path("batch_totals"))
+    until = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    sums = {c: F.sum(c).over(until).cast(totals.schema[c].dataType) for c in totals.columns if c.startswith(("total_", "delayed_"))}
+    totals.withColumns(sums).filter(F.col("batch_id").isin(batches)).coalesce(1).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(wh.control)
+
+
 def latest_arrival_day(trips: DataFrame) -> dt.date:
     """Date of the latest recorded arrival (one scalar aggregate)."""
     return trips.agg(F.max(F.to_date("arrival_datetime")).alias("d")).first()["d"]
 
 
-# ---------------------------------------------------------------- history
-
-
-# Days of history a reader may go back.
-RETENTION_DAYS = 30
-
-
-def snapshot_dimensions(fact: DataFrame, wh: Warehouse, run_time: dt.datetime) -> None:
-    """Store each of the ETL's dimension members once, with its first batch, and the load time of each batch.
-
-    The members as of a batch are those whose first batch is not later, so no batch stores them again.
-    """
-    member = [
-        F.struct(F.lit(name).alias("dimension"), F.col(f"{name}_key").alias("member_id"))
-        for name in ("vehicle", "driver", "route")
-    ]
-    firsts = (
-        fact.select("etl_batch_id", F.explode(F.array(*member)).alias("m"))
-        .filter(F.col("m.member_id").isNotNull())
-        .groupBy("m.dimension", "m.member_id")
-        .agg(F.min("etl_batch_id").alias("first_batch"))
-    )
-    firsts.withColumn("status", F.when(F.col("dimension") != "route", F.lit(ETL_MEMBER_STATUS))).write.mode(
-        "overwrite"
-    ).parquet(wh.path("dimension_history"))
-    fact.select("etl_batch_id").distinct().withColumn(
-        "snapshot_time", F.lit(run_time).cast("timestamp_ntz")
-    ).write.mode("overwrite").parquet(wh.path("dimension_snapshots"))
-
-
 def read_as_of(spark: SparkSession, wh: Warehouse, batch_id: int) -> DataFrame:
     """The fact as it stood right after batch ``batch_id``: every row of batches <= it.
 
-    Batches are never rewritten by later ones, so this is exact. Dimension
-    snapshots older than the retention are expired: :func:`dimensions_as_of`
-    refuses them.
+    Batches are never rewritten by later ones, so this is exact. :func:`history.dimensions_as_of` has the
+    dimension members of that time.
     """
     return read_fact(spark, wh).filter(F.col("etl_batch_id") <= batch_id)
 
 
-def dimensions_as_of(
-    spark: SparkSession, wh: Warehouse, batch_id: int, now: dt.datetime | None = None
-) -> DataFrame:
-    """Dimension members as they stood after batch ``batch_id``; none if that batch is older than the retention."""
-    oldest = (now or dt.datetime.now()) - dt.timedelta(days=RETENTION_DAYS)
-    last = spark.read.parquet(wh.path("dimension_snapshots")).filter(F.col("etl_batch_id") <= batch_id).agg(
-        F.max(F.struct("etl_batch_id", "snapshot_time")).alias("last")
-    ).first()["last"]
-    kept = last is not None and last["snapshot_time"] >= oldest
-    members = spark.read.parquet(wh.path("dimension_history"))
-    return members.filter((F.col("first_batch") <= batch_id) & F.lit(kept))
+def rejects(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every delivery that the ETL leaves out of the fact, with the first reason that applies."""
+    t = trips.select("trip_id", "departure_datetime", "arrival_datetime", F.lit(True).alias("known"))
+    minutes = round_half_even(minutes_between("departure_datetime", "arrival_datetime"), 2)
+    kg = F.col("package_weight_kg")
+    reason = (
+        F.when(F.col("known").isNull(), "no_trip")
+        .when(minutes.isNull(), "no_arrival")
+        .when(minutes < 0, "negative_duration")
+        .when(kg.isNull(), "no_weight")
+        .when((kg <= 0) | (kg >= MAX_PACKAGE_KG), "bad_weight")
+    )
+    rows = deliveries.select("delivery_id", "trip_id", "package_weight_kg").join(t, "trip_id", "left").select(
+        "delivery_id", "trip_id", reason.alias("reason"), minutes.alias("delivery_time_minutes"), "package_weight_kg"
+    )
+    return rows.filter(F.col("reason").isNotNull()).distinct()
 
 
 # ---------------------------------------------------------------- tolerant load into the typed fact
@@ -535,19 +528,32 @@ FACT_TARGET = Target(
 )
 
 
-def tolerant_load(spark: SparkSession, fact_rows: DataFrame, wh: Warehouse) -> DataFrame:
-    """Append the rows that fit the typed fact; quarantine the others with their reason.
+def tolerant_load(spark: SparkSession, fact_rows: DataFrame, table: str, quarantine: str, batch_id: int) -> DataFrame:
+    """Add the rows of a batch that fit the typed fact ``table``; quarantine the others with their reason.
 
-    Returns ``delivery_id, loaded, reason`` per input row.
+    Columns are matched by name, and those that the rows lack get the table's defaults. Loading a batch again
+    replaces it. Returns ``delivery_id, loaded, reason`` per input row.
     """
     checked = check_rows(fact_rows, FACT_TARGET).checkpoint()
-    typed_rows(checked, FACT_TARGET).write.mode("append").partitionBy("etl_batch_id").parquet(
-        wh.path("fact_deliveries_typed")
-    )
-    checked.filter(~F.col("loaded")).write.mode("append").parquet(wh.path("fact_quarantine"))
+    rows = typed_rows(checked, FACT_TARGET).withColumn("delivery_key", F.col("delivery_id")).drop("etl_batch_id")
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION (etl_batch_id = {int(batch_id)}) BY NAME SELECT * FROM {{rows}}", rows=rows)
+    checked.filter(~F.col("loaded")).drop("etl_batch_id").write.mode("overwrite").parquet(f"{quarantine}/etl_batch_id={int(batch_id)}")
     return checked.select("delivery_id", "loaded", "reason")
 
 
+ETL_REJECTS_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, trip_id, package_weight_kg AS kg FROM deliveries),
+x AS (SELECT d.*, t.trip_id AS known,
+             round_even(date_diff('microsecond', t.departure_datetime, t.arrival_datetime)::DOUBLE / 60000000.0 * 100, 0) / 100
+               AS minutes
+      FROM d LEFT JOIN trips t ON d.trip_id = t.trip_id),
+r AS (SELECT delivery_id, trip_id,
+             CASE WHEN known IS NULL THEN 'no_trip' WHEN minutes IS NULL THEN 'no_arrival' WHEN minutes < 0 THEN 'negative_duration'
+                  WHEN kg IS NULL THEN 'no_weight' WHEN kg <= 0 OR kg >= 10000 THEN 'bad_weight' END AS reason,
+             minutes AS delivery_time_minutes, kg AS package_weight_kg FROM x)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
 # Reference SQL of one load (batch 1) into an empty fact table, for DuckDB over the same tables.
 ETL_DAILY_LOAD_SQL = """
 WITH d AS (SELECT DISTINCT delivery_id, trip_id, package_weight_kg, delivery_status FROM deliveries),

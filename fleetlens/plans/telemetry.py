@@ -47,6 +47,19 @@ def delivery_latest_status(updates: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("ts", "updated_at")
 
 
+def merge_delivery_status(deliveries: DataFrame, store: DataFrame) -> DataFrame:
+    """Each delivery once, with status and delivery time from the status store where that knows it."""
+    s = store.select(
+        "delivery_id", F.struct("status", "delivered_datetime", "updated_at").alias("__last")
+    )
+    known, last = F.col("__last").isNotNull(), F.col("__last")
+    merged = deliveries.dropDuplicates(["delivery_id"]).join(s, "delivery_id", "left").withColumns({
+        "delivery_status": F.when(known, last["status"]).otherwise(F.col("delivery_status")),
+        "delivered_datetime": F.when(known, last["delivered_datetime"]).otherwise(F.col("delivered_datetime")),
+    })
+    return merged.select(*deliveries.columns, last["updated_at"].alias("updated_at"))
+
+
 def verify_deliveries(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Answer verification requests: 400 without a delivery id, 404 if unknown, else 200 with the status."""
     s = store.select(
@@ -342,6 +355,17 @@ SELECT request_id, delivery_id,
 FROM j
 """
 
+DELIVERY_STATUS_MERGE_SQL = """
+WITH s AS (SELECT * FROM delivery_updates WHERE delivery_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY ts DESC, update_id DESC) = 1),
+d AS (SELECT DISTINCT * FROM deliveries)
+SELECT d.delivery_id, trip_id, d.tracking_number, customer_name, delivery_address, package_weight_kg, scheduled_datetime,
+       CASE WHEN s.delivery_id IS NULL THEN d.delivered_datetime ELSE s.delivered_datetime END AS delivered_datetime,
+       CASE WHEN s.delivery_id IS NULL THEN delivery_status ELSE s.status END AS delivery_status,
+       recipient_signature, s.ts AT TIME ZONE 'UTC' AS updated_at
+FROM d LEFT JOIN s ON d.delivery_id = s.delivery_id
+"""
+
 DETECT_ROUTE_DEVIATION_SQL = """
 WITH p AS (SELECT DISTINCT * FROM vehicle_pings),
 w AS (SELECT route_id, flatten(list(waypoints)) AS points FROM route_waypoints GROUP BY route_id),

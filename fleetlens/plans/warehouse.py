@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import (
@@ -512,33 +512,37 @@ FOREIGN_KEYS = [
 
 
 def constraint_check(star: dict[str, DataFrame]) -> DataFrame:
-    """Primary-key, not-null and foreign-key violations of the star, one row per check."""
-    parts = []
-    for table, col in PRIMARY_KEYS:
-        df = star[table]
-        dup = df.groupBy(col).agg(F.count(F.lit(1)).alias("c")).filter(F.col(col).isNotNull() & (F.col("c") > 1))
-        nulls = df.agg(F.count_if(F.col(col).isNull()).alias("v"))
-        v = dup.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("d")).crossJoin(nulls).select((F.col("d") + F.col("v")).alias("violations"))
-        parts.append(v.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("check_name"),
-                              F.lit(col).alias("column_name"), "violations"))
-    for table, col in NOT_NULLS:
-        v = star[table].agg(F.count_if(F.col(col).isNull()).alias("violations"))
-        parts.append(v.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check_name"),
-                              F.lit(col).alias("column_name"), "violations"))
-    fact = star["fact_deliveries"]
-    for col, dim, dim_col in FOREIGN_KEYS:
-        missing = (
-            fact.select(col).filter(F.col(col).isNotNull())
-            .join(star[dim].select(F.col(dim_col).alias(col)), col, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
-        )
-        parts.append(missing.select(F.lit("fact_deliveries").alias("table_name"), F.lit("foreign_key").alias("check_name"),
-                                    F.lit(col).alias("column_name"), "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", "check_name", "column_name", F.col("violations").cast("bigint"),
-                      (F.col("violations") == 0).alias("passed"))
+    """Primary-key, not-null and foreign-key violations of the star, one row per check.
+
+    Each table is read once. It yields a row per value and check, which are counted before they are shuffled;
+    a dimension's keys meet the fact's values in the same count.
+    """
+    checks = [(t, "primary_key", c) for t, c in PRIMARY_KEYS] + [(t, "not_null", c) for t, c in NOT_NULLS]
+    checks += [("fact_deliveries", "foreign_key", c) for c, _, _ in FOREIGN_KEYS]
+
+    def value(check: int, key: Column, rows: int) -> Column:
+        return F.struct(F.lit(check).alias("check"), key.cast("bigint").alias("key"), F.lit(rows).alias("rows"))
+
+    found: dict[str, list[Column]] = {t: [] for t, _, _ in checks}
+    for n, (table, check, column) in enumerate(checks):
+        key = F.col(column)
+        found[table].append(value(n, F.when(key.isNotNull(), 0) if check == "not_null" else key, 1))
+    for column, dim, key in FOREIGN_KEYS:
+        found[dim].append(value(checks.index(("fact_deliveries", "foreign_key", column)), F.col(key), 0))
+    values = reduce(DataFrame.unionByName, [star[t].select(F.inline(F.array(*own))) for t, own in found.items()])
+    counts = values.groupBy("check", "key").agg(F.sum("rows").alias("rows"), F.min("rows").alias("least"))
+    names = values.sparkSession.createDataFrame(
+        [(n, *c) for n, c in enumerate(checks)], "check int, table_name string, check_name string, column_name string"
+    )
+    broken = (
+        F.when(F.col("check_name") == "not_null", F.col("key").isNull())
+        .when(F.col("check_name") == "primary_key", F.col("key").isNull() | (F.col("rows") > 1))
+        .otherwise(F.col("key").isNotNull() & (F.col("least") > 0))
+    )
+    violations = F.coalesce(F.sum(F.when(broken, F.col("rows"))), F.lit(0)).cast("bigint")
+    return F.broadcast(names).join(counts, "check", "left").groupBy("table_name", "check_name", "column_name").agg(
+        violations.alias("violations")
+    ).withColumn("passed", F.col("violations") == 0)
 
 
 # ---------------------------------------------------------------- the whole star
@@ -693,26 +697,27 @@ WAREHOUSE_DDL = {
     "etl_timestamp TIMESTAMP_NTZ DEFAULT localtimestamp()",
     "staging_daily_load": "raw_data VARIANT, load_timestamp TIMESTAMP_NTZ DEFAULT localtimestamp()",
     "control_daily_aggregates": "batch_id BIGINT, extraction_date TIMESTAMP_NTZ DEFAULT localtimestamp(), "
-    "total_deliveries BIGINT, total_revenue DECIMAL(15,2), total_fuel_liters DECIMAL(12,2), "
+    "total_deliveries BIGINT, total_revenue DECIMAL(38,2), total_fuel_liters DECIMAL(38,2), "
     "delayed_deliveries_count BIGINT",
 }
 
 PARTITIONED_BY = {"fact_deliveries": "etl_batch_id"}
 
 
-def create_warehouse(spark: SparkSession, database: str, root: str) -> DataFrame:
-    """Create the warehouse database and its typed, empty tables (with column defaults).
+def create_warehouse(spark: SparkSession, database: str, root: str, tables: tuple[str, ...] = tuple(WAREHOUSE_DDL)) -> DataFrame:
+    """Create the warehouse database and its typed, empty tables (with column defaults), or some of them.
 
     Returns ``(table_name, columns)`` as the catalog reports them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
-    for name, ddl in WAREHOUSE_DDL.items():
+    for name in tables:
+        ddl = WAREHOUSE_DDL[name]
         part = f" PARTITIONED BY ({PARTITIONED_BY[name]})" if name in PARTITIONED_BY else ""
         fmt = "parquet"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING {fmt}{part} LOCATION '{root}/{name}'"
         )
-    rows = [(n, len(spark.table(f"{database}.{n}").columns)) for n in WAREHOUSE_DDL]
+    rows = [(n, len(spark.table(f"{database}.{n}").columns)) for n in tables]
     return spark.createDataFrame(rows, "table_name string, columns int")
 
 

@@ -120,6 +120,19 @@ def read_json_archive(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema(name)).options(**JSON_OPTIONS).json(path)
 
 
+def content_digest(df: DataFrame) -> tuple[int, int]:
+    """Number of rows and a sum of row hashes; equal for tables with the same rows in any order."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return row[0], int(row[1] or 0)
+
+
+def require_same_rows(copy: DataFrame, source: DataFrame, name: str) -> None:
+    """Raise if an archive, as read back, does not hold exactly the rows of its source."""
+    found, wanted = content_digest(copy), content_digest(source.select(*copy.columns))
+    if found != wanted:
+        raise ValueError(f"archive of {name} differs from its source: {found[0]} rows read back, {wanted[0]} written")
+
+
 # ---------------------------------------------------------------- raw staging
 
 
@@ -142,21 +155,17 @@ def stage_raw(lines: DataFrame, load_timestamp: dt.datetime) -> DataFrame:
 # ---------------------------------------------------------------- layouts
 
 
-def write_trip_layout(trips: DataFrame, path: str) -> None:
-    """Trips partitioned by departure month ('YYYY-MM') and sorted by departure time within files.
+def write_trip_layout(trips: DataFrame, table: str, path: str, buckets: int) -> None:
+    """Trips partitioned by departure month ('YYYY-MM') and clustered by trip_id, as a catalog table.
 
-    Range-partitioning on the departure time gives each task a contiguous slice
-    of time, so a month spreads over several tasks instead of one, and every
-    file covers a narrow, sorted time range that Parquet statistics can skip.
+    A read of one month opens only that month's files, and each file is sorted by departure time, so Parquet
+    statistics narrow it further. Joins with deliveries in as many buckets need no shuffle.
     """
-    (
-        trips.withColumn("departure_month", F.date_format("departure_datetime", "yyyy-MM"))
-        .repartitionByRange("departure_datetime")
-        .sortWithinPartitions("departure_datetime")
-        .write.mode("overwrite")
-        .partitionBy("departure_month")
-        .parquet(path)
-    )
+    trips.withColumn("departure_month", F.date_format("departure_datetime", "yyyy-MM")).repartition(
+        buckets, "trip_id"
+    ).write.mode("overwrite").option("path", path).partitionBy("departure_month").bucketBy(buckets, "trip_id").sortBy(
+        "departure_datetime"
+    ).saveAsTable(table)
 
 
 def write_delivery_buckets(spark: SparkSession, deliveries: DataFrame, table: str, path: str, buckets: int) -> None:
@@ -164,7 +173,7 @@ def write_delivery_buckets(spark: SparkSession, deliveries: DataFrame, table: st
 
     Joins with trips bucketed the same way then need no shuffle.
     """
-    deliveries.write.mode("overwrite").option("path", path).bucketBy(buckets, "trip_id").sortBy(
+    deliveries.repartition(buckets, "trip_id").write.mode("overwrite").option("path", path).bucketBy(buckets, "trip_id").sortBy(
         "trip_id"
     ).saveAsTable(table)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import normalise
 from fleetlens import jobs
-from fleetlens.plans import etl, quality
+from fleetlens.plans import etl, quality, warehouse
 from fleetlens.session import run_folder
 
 QUALITY = [
@@ -32,7 +32,7 @@ def test_summary_report_written_as_json(spark, sf001):
     assert r.quality_passed is False
 
 
-@pytest.mark.parametrize("name", ["etl_daily_load", "etl_dimensions", "on_time_split"])
+@pytest.mark.parametrize("name", ["etl_daily_load", "etl_dimensions", "on_time_split", "etl_rejects"])
 def test_etl_matches_sql(spark, sf001, duck, name):
     got = normalise(getattr(jobs, name)(spark, sf001).collect())
     want = normalise(duck.sql(getattr(etl, name.upper() + "_SQL")).fetchall())
@@ -114,8 +114,14 @@ def test_tolerant_load_reasons(spark):
         "delivery_time_minutes": F.lit(1.5), "delay_minutes": F.lit(2.5), "fuel_consumed_liters": F.lit(1.0),
         "revenue_per_delivery": F.lit(1.0), "etl_batch_id": F.lit(1).cast("bigint"),
     })
-    wh = etl.Warehouse(run_folder(spark, "test-tolerant"))
-    got = {r.delivery_id: (r.loaded, r.reason) for r in etl.tolerant_load(spark, rows, wh).collect()}
-    assert got == {1: (True, None), 2: (False, "null_key"), 3: (False, "overflow"), 4: (False, "too_long")}
-    typed = spark.read.parquet(wh.path("fact_deliveries_typed")).collect()
-    assert [(r.delivery_time_minutes, r.delay_minutes) for r in typed] == [(2, 2)]
+    folder = run_folder(spark, "test-tolerant")
+    db = f"tolerant_{folder[-12:]}"
+    warehouse.create_warehouse(spark, db, folder, (warehouse.FACT,))
+    for _ in range(2):  # loading the batch again changes nothing
+        got = {r.delivery_id: (r.loaded, r.reason) for r in etl.tolerant_load(spark, rows, f"{db}.{warehouse.FACT}", f"{folder}/aside", 1).collect()}
+        assert got == {1: (True, None), 2: (False, "null_key"), 3: (False, "overflow"), 4: (False, "too_long")}
+    fact = spark.table(f"{db}.{warehouse.FACT}")
+    assert fact.columns[:1] == ["delivery_key"] and len(fact.columns) == 26
+    assert [(r.delivery_key, r.delivery_time_minutes, r.delay_minutes, r.is_damaged, r.distance_km, r.etl_batch_id) for r in fact.collect()] == [
+        (1, 2, 2, False, None, 1)]
+    assert spark.read.parquet(f"{folder}/aside").count() == 3

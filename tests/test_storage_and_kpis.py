@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import jobs
 from fleetlens.functions.expressions import decimal_ratio
-from fleetlens.plans import etl, kpis, warehouse
+from fleetlens.plans import etl, history, kpis, warehouse
 from fleetlens.session import run_folder
 from fleetlens.sources import storage
 from fleetlens.sources.schemas import DDL, OPERATIONAL_TABLES
@@ -60,13 +60,25 @@ def test_staged_documents_keep_every_field_and_bad_lines(spark):
     assert sorted(map(tuple, found.collect()), key=str) == [(1, at.isoformat(), False, at), (None, None, True, at)]
 
 
-def test_layout_keeps_rows_and_prunes_months(spark, t):
-    path = run_folder(spark, "layout-test")
-    storage.write_trip_layout(t.trips, path)
-    back = spark.read.parquet(path)
+def test_layout_keeps_rows_prunes_months_and_joins_without_a_shuffle(spark, t, sf0001):
+    back = jobs.trip_delivery_layout(spark, sf0001, 4)
     assert same_rows(back.select(*t.trips.columns), t.trips)
-    march = back.filter("departure_month = '2024-03'").select(F.col("_metadata.file_path").alias("f"), "departure_datetime").collect()
+    march = back.filter("departure_month = '2024-03'").select(F.input_file_name().alias("f"), "departure_datetime").collect()
     assert march and all("2024-03" in r["f"] and r["departure_datetime"].month == 3 for r in march)
+    db = back.inputFiles()[0].split("/trips/")[0].rsplit("-", 1)[-1]
+    deliveries = spark.table(f"fleet_wh_{db}.deliveries")
+    assert same_rows(deliveries, t.deliveries)
+    joined = deliveries.join(spark.table(f"fleet_wh_{db}.trips").hint("merge"), "trip_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() == t.deliveries.join(t.trips, "trip_id").count()
+
+
+def test_archive_that_lost_a_row_is_reported(spark, t):
+    storage.require_same_rows(t.trips.repartition(3), t.trips, "trips")
+    for wrong in (t.trips.filter(F.col("trip_id") != t.trips.first()["trip_id"]), t.trips.withColumn("status", F.lit("x"))):
+        with pytest.raises(ValueError, match="archive of trips"):
+            storage.require_same_rows(wrong, t.trips, "trips")
 
 
 def test_delivered_copy_holds_each_finished_delivery_once(spark, t, sf0001):
@@ -76,20 +88,58 @@ def test_delivered_copy_holds_each_finished_delivery_once(spark, t, sf0001):
     assert len(found) == len(want) and {r["delivery_id"]: r for r in found} == want
 
 
+def members_of(fact):
+    keys = [(n, r[0]) for n in ("vehicle", "driver", "route") for r in fact.select(f"{n}_key").distinct().collect()]
+    return {k for k in keys if k[1] is not None} | {("customer", 1)}
+
+
 def test_fact_and_members_are_readable_as_of_an_earlier_batch(spark, t):
     wh = etl.Warehouse(run_folder(spark, "history-test"))
-    loaded = dt.datetime(2025, 6, 1)
-    fact = etl.backfill_days(spark, t.deliveries, t.trips, wh, loaded)
+    fact = etl.backfill_days(spark, t.deliveries, t.trips, wh)
     batches = sorted(r[0] for r in fact.select("etl_batch_id").distinct().collect())
-    middle = batches[len(batches) // 2]
-    then = etl.read_as_of(spark, wh, middle)
-    assert then.agg(F.max("etl_batch_id")).first()[0] == middle and 0 < then.count() < fact.count()
+    then = etl.read_as_of(spark, wh, batches[-5])
+    assert then.agg(F.max("etl_batch_id")).first()[0] == batches[-5] and 0 < then.count() < fact.count()
     assert etl.read_as_of(spark, wh, batches[0] - 1).isEmpty()
-    members = etl.dimensions_as_of(spark, wh, middle, loaded + dt.timedelta(days=30))
-    for name in ("vehicle", "driver", "route"):
-        found = sorted(r[0] for r in members.filter(F.col("dimension") == name).select("member_id").collect())
-        assert found == sorted(r[0] for r in then.select(f"{name}_key").distinct().collect() if r[0] is not None)
-    assert etl.dimensions_as_of(spark, wh, middle, loaded + dt.timedelta(days=31)).isEmpty()
+    members = history.dimensions_as_of_batches(spark, wh.root).collect()
+    latest = dt.datetime.strptime(str(batches[-1]), "%Y%m%d")
+    recent = [b for b in batches if latest - dt.datetime.strptime(str(b), "%Y%m%d") <= dt.timedelta(days=30)]
+    assert sorted({r["etl_batch_id"] for r in members}) == recent and len(recent) < len(batches)
+    for batch in (recent[0], recent[-1]):
+        own = {(r["dimension"], r["member_id"]) for r in members if r["etl_batch_id"] == batch}
+        assert own == members_of(etl.read_as_of(spark, wh, batch))
+    first = {(r["dimension"], r["member_id"]): r["first_batch_id"] for r in members}
+    vehicle, = fact.filter("vehicle_key IS NOT NULL").groupBy("vehicle_key").agg(F.min("etl_batch_id").alias("b")).orderBy("vehicle_key").take(1)
+    assert first["vehicle", vehicle["vehicle_key"]] == vehicle["b"]
+
+
+def test_daily_loads_keep_their_members_and_old_loads_expire(spark, t):
+    wh = etl.Warehouse(run_folder(spark, "daily-members"))
+    last = etl.latest_arrival_day(t.trips)
+    days = [last - dt.timedelta(days=k) for k in (40, 20, 0, 20)]  # the third day is loaded, then the second again
+    loaded = {}
+    for day in days:
+        batch = int(day.strftime("%Y%m%d"))
+        loaded[batch] = etl.run_daily_increment(spark, t.deliveries, t.trips, wh, day, batch)
+    expired, *kept = sorted(loaded)
+    for batch in kept:
+        found = {(r["dimension"], r["member_id"]) for r in history.dimensions_as_of(spark, wh.root, batch).collect()}
+        assert found == members_of(etl.read_as_of(spark, wh, batch))
+    assert history.dimensions_as_of(spark, wh.root, expired).isEmpty()
+
+
+def test_backfill_writes_a_running_control_row_per_day(spark, t, sf0001):
+    rows = jobs.etl_backfill(spark, sf0001).collect()
+    fact = jobs.etl_daily_load(spark, sf0001)
+    assert all(a["total_deliveries"] < b["total_deliveries"] for a, b in zip(rows, rows[1:])) and len(rows) > 10
+    whole = etl.control_totals(fact, 1, dt.datetime(2025, 1, 1)).first()
+    assert all(rows[-1][c] == whole[c] for c in ("total_deliveries", "total_revenue", "total_fuel_liters"))
+
+
+def test_each_delivery_is_loaded_or_rejected(spark, sf0001, t):
+    loaded = {r[0] for r in jobs.etl_daily_load(spark, sf0001).select("delivery_id").collect()}
+    rejected = [r[0] for r in jobs.etl_rejects(spark, sf0001).select("delivery_id").collect()]
+    assert len(set(rejected)) == len(rejected) > 0 and not loaded & {*rejected}
+    assert loaded | {*rejected} == {r[0] for r in t.deliveries.select("delivery_id").collect()}
 
 
 def test_daily_kpis_and_route_delays_have_worked_values(spark):

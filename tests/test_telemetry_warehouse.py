@@ -82,7 +82,7 @@ def test_verify_worked_cases(spark):
 def test_telemetry_matches_sql(spark, sf001, duck):
     from conftest import normalise
 
-    for name in ["verify_deliveries", "detect_route_deviation"]:
+    for name in ["verify_deliveries", "detect_route_deviation", "delivery_status_merge"]:
         got = normalise(getattr(jobs, name)(spark, sf001).collect())
         want = normalise(duck.sql(getattr(telemetry, name.upper() + "_SQL")).fetchall())
         assert sorted(got, key=repr) == sorted(want, key=repr), name
