@@ -24,10 +24,11 @@ from fleetlens.llm import labelled_pages
 
 BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form"
-    " h1 h2 h3 h4 h5 h6 header hgroup hr html iframe label legend li main menu nav ol option p pre section select summary table tbody td"
+    " h1 h2 h3 h4 h5 h6 header hgroup hr iframe label legend li main menu nav ol option p pre section select summary table tbody td"
     " textarea tfoot th thead tr ul".split()
 )
-HIDDEN = frozenset("head script style template noscript title svg math object canvas audio video datalist".split())
+# A head may end without a tag, at the first text or element that cannot stand in it, so only its own parts are hidden.
+HIDDEN = frozenset("script style template noscript title svg math object canvas audio video datalist".split())
 # Elements that end an open paragraph, list item, cell and so on, up to the element that may hold several.
 SIBLINGS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -43,13 +44,14 @@ class Tree(HTMLParser):
     """Block elements of a page in page order, and their own runs of text.
 
     parent[i] is the position of i's parent (-1 for the root). Text between two block tags is a node of
-    its own with the tag "#text"; texts[i] holds it with single blanks, and is empty for elements.
+    its own with the tag "#text"; texts[i] holds it with single blanks, and is empty for elements. Every page
+    has a body, also where its tag is left out or comes late.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parent, self.features, self.texts, self.marks = [-1], [["tag=#root"]], [""], [None]
-        self.open: list[tuple[str, int]] = [("#root", 0)]
+        self.parent, self.features, self.texts, self.marks = [-1, 0], [["tag=#root"], ["name=body"]], ["", ""], [None, None]
+        self.open: list[tuple[str, int]] = [("#root", 0), ("body", 1)]
         self.run: list[str] = []
         self.linked = self.in_link = self.hidden = 0
         self.feed(html)
@@ -98,7 +100,11 @@ class Tree(HTMLParser):
                     break
         named = dict(attrs)
         words = {w.lower() for a in ("class", "id", "role") for w in NAME_PART.findall(named.get(a) or "")} | {tag}
-        node = self.add([f"name={w}" for w in sorted(words)], "", next((a for a in ("main", "rest") if a in named), None))
+        features, mark = [f"name={w}" for w in sorted(words)], next((a for a in ("main", "rest") if a in named), None)
+        if tag == "body":
+            self.features[1], self.marks[1] = features, mark
+            return
+        node = self.add(features, "", mark)
         if tag != "hr":
             self.open.append((tag, node))
 
@@ -111,7 +117,7 @@ class Tree(HTMLParser):
         if tag not in BLOCKS:
             return
         self.end_run()
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 1, -1):
             if self.open[k][0] == tag:
                 del self.open[k:]
                 break

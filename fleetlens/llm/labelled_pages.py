@@ -46,4 +46,19 @@ PAGES = [
     "<div class='replies responses'><div class=reply><p>TEXT</p></div></div><div class='subscribe signup modal'><p>LINE</p></div></div></body>",
     "<body><article main><h1>LINE</h1><p>WORD.<p>LINE<p>WORD.</article><section id=comments class=comments><article class=comment><p>TEXT</p></article>"
     "<article class=comment><p>TEXT TEXT</p></article><form class=reply><p>LINE</p></form></section><footer><ul><li><a href=1>WORD</a></ul><small>LINE</small></footer></body>",
+    "<body main><h1>LINE</h1><p>TEXT</p><p>TEXT TEXT</p><ul><li>LINE<li>TEXT</ul></body>",
+    "<body main><p>TEXT</p><p>TEXT TEXT</p></body>",
+    "<body main><h1>LINE</h1><p>TEXT</p><p>LINE</p><p>TEXT TEXT TEXT</p></body>",
+    "<body main><nav rest><a href=1>WORD</a><a href=2>WORD</a></nav><h1>LINE</h1><p>TEXT</p><p>TEXT TEXT</p><footer rest><p>LINE</p></footer></body>",
+    "<body main><div><p>TEXT</p><p>TEXT TEXT</p></div></body>",
+    "<body main><div>TEXT</div><div>TEXT TEXT</div></body>",
+    "<body main><div>LINE</div><div>TEXT</div><div>TEXT</div><div>TEXT TEXT</div></body>",
+    "<body main><div><div>TEXT</div><div>TEXT TEXT<br>TEXT</div><div>LINE</div></div></body>",
+    "<body><div class=menu><a href=1>WORD</a><a href=2>WORD</a></div><div main><div><h1>LINE</h1><p>TEXT</p><p>TEXT TEXT</p></div></div><footer>LINE</footer></body>",
+    "<body main>TEXT TEXT</body>",
+    "<body main><nav rest><ul><li><a href=1>WORD</a></ul></nav><p>TEXT</p><p>TEXT TEXT</p><footer rest><p>TEXT</p></footer></body>",
+    "<body main><header rest><p>LINE</p></header><h1>LINE</h1><p>TEXT</p><p>TEXT TEXT</p><aside rest><p>TEXT</p></aside><footer rest><p>TEXT TEXT</p></footer></body>",
+    "<body main><div class=header rest><a href=1>WORD</a></div><p>TEXT</p><p>LINE</p><div class=sidebar rest><p>TEXT</p></div><div class=footer rest><p>TEXT</p></div></body>",
+    "<body main><p>TEXT</p><p>TEXT</p><section class=comments rest><p>TEXT</p></section><footer rest><p>LINE</p><p>TEXT</p></footer></body>",
+    "<body main><table><tr><td>TEXT<tr><td>TEXT TEXT</table></body>",
 ]

@@ -68,17 +68,19 @@ def page_captures(spark: SparkSession, base: str) -> DataFrame:
     """Write all pages as WARC archives, read them back, and list what each page's capture holds."""
     path = run_folder(spark, "page-archives")
     warc.write_archives(_table(spark, base, "pages"), path)
-    found = warc.captures(stored(warc.read_records(spark, path, payloads=False), "page-records"))
     fields = F.col("metadata.block").cast("string")
-    found = found.select(
+    found = stored(warc.captures(warc.read_records(spark, path)).select(
         "capture_id", F.nullif(F.regexp_extract(fields, r"(?m)^page-id: (-?[0-9]+)\r?$", 1), F.lit("")).cast("bigint").alias("page_id"),
         F.regexp_extract(fields, r"(?m)^payload-bytes: ([0-9]+)\r?$", 1).cast("bigint").alias("payload_bytes"),
         "response.payload_digest", F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("original"),
-    )
-    originals = found.join(found.select(F.col("original").alias("capture_id")).distinct(), "capture_id", "left_semi").select(
+    ), "page-captures")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    revisits = found.where(F.col("original").isNotNull())
+    originals = found.join(revisits.select(F.col("original").alias("capture_id")).distinct(), "capture_id", "left_semi").select(
         F.col("capture_id").alias("original"), F.col("page_id").alias("refers_to")
     )
-    return found.join(originals, "original", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    others = found.where(F.col("original").isNull()).select(*columns, F.lit(None).cast("bigint").alias("refers_to"))
+    return revisits.join(originals, "original", "left").select(*columns, "refers_to").union(others)
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:

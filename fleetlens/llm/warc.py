@@ -165,14 +165,13 @@ def captures(records: DataFrame) -> DataFrame:
     """One row per capture: capture_id and the nested records response, request and metadata.
 
     `response` holds the response or revisit record. A request or metadata record whose response is
-    missing still gives a row, with a NULL response. Of several requests or metadata records for one
-    response, the one with the smallest record id counts.
+    missing still gives a row, with a NULL response. Of several records of a kind for one response, the one
+    with the smallest record id counts. All records of a capture meet in one shuffle.
     """
-    columns = [c for c in records.columns if c != "concurrent_to"]
-    main = records.where(F.col("type").isin("response", "revisit")).select(F.col("record_id").alias("capture_id"), F.struct(*columns).alias("response"))
-    for kind in ("request", "metadata"):
-        part = records.where(F.col("type") == kind).groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
-            F.min_by(F.struct(*columns), "record_id").alias(kind)
-        )
-        main = main.join(part, "capture_id", "full")
-    return main
+    record = F.struct(*[c for c in records.columns if c != "concurrent_to"])
+    is_main = F.col("type").isin("response", "revisit")
+    kinds = {"response": is_main, "request": F.col("type") == "request", "metadata": F.col("type") == "metadata"}
+    capture = F.when(is_main, F.col("record_id")).otherwise(F.coalesce("concurrent_to", "record_id"))
+    return records.where(is_main | F.col("type").isin("request", "metadata")).groupBy(capture.alias("capture_id")).agg(
+        *[F.min_by(F.when(own, record), F.when(own, F.col("record_id"))).alias(kind) for kind, own in kinds.items()]
+    )

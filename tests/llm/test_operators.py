@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, html_text, mixing, ngram_join, pii, quality_rules, resampling, sharding, toxicity, warc
+from fleetlens.llm import (
+    decontamination, html_text, mixing, ngram_join, pii, quality_rules, queries, resampling, sharding, toxicity, warc,
+)
 from fleetlens.llm.queries import vocabulary_path
 from fleetlens.llm.rows import _is_whole_table, connected_components, with_row_numbers
 from fleetlens.session import run_folder
@@ -261,6 +263,46 @@ def test_main_text_keeps_the_article_only():
     assert html_text.main_text(None) == ""
 
 
+def test_captures_of_a_page_table_match_plain_python(spark):
+    # Made-up pages; many share their html, some of it too short to be referred to.
+    rng = random.Random(12)
+    bodies = [None, "", "<p>short</p>", *[f"<p>{prose(rng, 40)} é漢</p>" for _ in range(5)]]
+    rows = [(i, rng.choice([None, f"http://a.org/{i}"]), rng.choice(bodies)) for i in rng.sample(range(900), 120)]
+    base = run_folder(spark, "pages-test")
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3).write.parquet(f"{base}/pages.parquet")
+    first = {}
+    for page_id, _, html in sorted(rows, key=lambda r: r[0]):
+        first.setdefault(html, page_id)
+    want = set()
+    for page_id, _, html in rows:
+        data = (html or "").encode()
+        again = len(data) >= 100 and first[html] != page_id
+        want.add((page_id, len(data), hashlib.sha256(data).hexdigest(), "revisit" if again else "response", first[html] if again else None))
+    found = [tuple(r) for r in queries.page_captures(spark, base).collect()]
+    assert len(found) == len(rows) and set(found) == want
+
+
+def test_plain_and_unfinished_pages_keep_their_article(spark):
+    # Made-up pages: the tags of head and body left out, an article without names around it, bare text.
+    first = "The harbour was quiet when the first boats came back, and nobody on the pier asked what had happened."
+    second = "By noon the market had filled up again. The fish was sold within an hour."
+    menu, end = "<nav><a href=1>Home</a> <a href=2>News</a></nav>", "<footer>&copy; Harbour News</footer>"
+    both = f"{first}\n{second}"
+    pages = [
+        (f"<html><head><title>T</title><style>p {{}}</style><p>{first}</p><p>{second}</p>", both), (f"<p>{first}<p>{second}", both),
+        (f"<body><p>{first}</p><p>{second}</p></body>", both), (f"<body><div>{first}</div><div>{second}</div></body>", both),
+        (f"<body>{menu}<div><div><p>{first}</p><p>{second}</p></div></div>{end}", both), (f"<body>{menu}<p>{first}</p><p>{second}</p>{end}", both),
+        (first, first), (f"<p>{first}</p></body></html> <p>{second}", both), (f"<body>{menu}{end}", ""), ("<div><p", ""), ("", ""), (None, ""),
+    ]
+    rows = [(k if k else None, None, html, "x") for k, (html, _) in enumerate(pages)]
+    table = spark.createDataFrame(rows + rows[:1], "page_id bigint, url string, html string, text string")
+    found = html_text.extracted(table).collect()
+    assert len(found) == len(rows) + 1
+    for r in found:
+        assert r["text"] == pages[r["page_id"] or 0][1], pages[r["page_id"] or 0][0]
+    assert html_text.extracted(table.limit(0)).count() == 0
+
+
 def test_messages_give_exact_marginals():
     model = html_text.default_model()
     tree = html_text.Tree("<div class=x><p>One</p><aside>Two <a href=1>three</a></aside></div>")
