@@ -21,7 +21,7 @@ from fleetlens.llm.rows import stored, unused_name, with_row_numbers
 
 LEAST_PAYLOAD = 100
 FILE_BYTES = 32 << 20
-SALTS = 64
+BROADCAST_ROWS = 1_000_000
 END = "\r\n\r\n"
 RECORD = (
     "record_id string, type string, concurrent_to string, refers_to string, uri string, date string,"
@@ -55,16 +55,19 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
         F.col(number).alias("row"), "page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), html.alias("html"),
         F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("bytes"),
     )
+    known = stored(pages.select("row", "page_id", "digest", "bytes"), "page-digests")
     first = F.struct(F.col("page_id").isNull().alias("unknown"), "page_id", "row")
-    repeated = stored(
-        pages.where(F.col("bytes") >= LEAST_PAYLOAD).select("digest", first.alias("first")).groupBy("digest").agg(
-            F.min("first").alias("first"), F.count("*").alias("n")
-        ).where("n > 1").select(F.col("digest").alias("of"), "first.row", "first.page_id"),
-        "repeated-payloads",
-    ).select("of", F.col("row").alias("first_row"), F.col("page_id").alias("first_page"))
-    salted = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    size = pages.agg(F.sum("bytes")).first()[0] or 0
-    joined = pages.join(salted, (F.col("digest") == F.col("of")) & (F.pmod("row", F.lit(SALTS)) == F.col("salt")), "left")
+    repeated = known.where(F.col("bytes") >= LEAST_PAYLOAD).groupBy("digest").agg(
+        F.min(first)["row"].alias("first_row"), F.count("*").alias("n")
+    ).where("n > 1").select("digest", "first_row")
+    again = stored(
+        known.join(repeated, "digest").where(F.col("row") != F.col("first_row")).select("row", "first_row"), "repeated-pages"
+    )
+    if again.count() <= BROADCAST_ROWS:  # 16 MB at most; the html then stays where it is read
+        joined = pages.join(F.broadcast(again), "row", "left")
+    else:
+        files = max(1, math.ceil((known.agg(F.sum("bytes")).first()[0] or 0) / FILE_BYTES))
+        joined = pages.repartition(files, "row").join(again.repartition(files, "row"), "row", "left")
 
     main, uri, when = _record_name("response", "row"), ("WARC-Target-URI", F.col("url")), ("WARC-Date", F.lit(date))
     shared = [uri, when, ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest"))]
@@ -93,10 +96,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
         [("WARC-Record-ID", _record_name("metadata", "row")), uri, when, ("WARC-Concurrent-To", main), ("Content-Type", F.lit("application/warc-fields"))],
         fields,
     )
-    other = F.col("first_row").isNotNull() & (F.col("first_row") != F.col("row"))
-    records = joined.select("row", F.concat_ws(END, request, F.when(other, revisit).otherwise(response), metadata).alias("value"))
-    files = max(1, math.ceil(size / FILE_BYTES))
-    records.repartition(files, "row").select("value").write.option("lineSep", END).option("compression", "gzip").text(path)
+    other = F.col("first_row").isNotNull()
+    records = joined.select(F.concat_ws(END, request, F.when(other, revisit).otherwise(response), metadata).alias("value"))
+    records.write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:

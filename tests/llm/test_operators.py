@@ -263,7 +263,9 @@ def test_main_text_keeps_the_article_only():
     assert html_text.main_text(None) == ""
 
 
-def test_captures_of_a_page_table_match_plain_python(spark):
+@pytest.mark.parametrize("broadcast_rows", [warc.BROADCAST_ROWS, 0])
+def test_captures_of_a_page_table_match_plain_python(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(warc, "BROADCAST_ROWS", broadcast_rows)
     # Made-up pages; many share their html, some of it too short to be referred to.
     rng = random.Random(12)
     bodies = [None, "", "<p>short</p>", *[f"<p>{prose(rng, 40)} é漢</p>" for _ in range(5)]]
