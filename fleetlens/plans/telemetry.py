@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import is_missing_id, planar_km, round_half_even
 from fleetlens.operators.state_table import latest_by
+from fleetlens.operators.waypoint_grid import with_near_points
 
 # Speed assumed when a ping reports none, km/h.
 DEFAULT_SPEED_KMH = 60.0
@@ -165,29 +166,24 @@ def eta_by_window(pings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- route deviation
 
 
-def route_points(waypoints: DataFrame) -> DataFrame:
-    """All points of all rows of each route (a route may have several rows)."""
-    return waypoints.groupBy("route_id").agg(F.flatten(F.collect_list("waypoints")).alias("points"))
-
-
 def detect_route_deviation(pings: DataFrame, waypoints: DataFrame) -> DataFrame:
     """Per ping: distance to the nearest waypoint of its route and whether it left the route.
 
     Waypoints are per route, so the side joined to the pings is bounded by
-    the route network, not by the ping volume.
+    the route network, not by the ping volume. A ping is compared only with
+    the waypoints of its cell in the route's grid.
     """
     loc = F.col("current_location")
-    pts = route_points(waypoints).withColumnRenamed("route_id", "__rid")
-    joined = pings.join(pts, F.col("route_id") == F.col("__rid"), "left")
+    joined = with_near_points(pings, waypoints, "current_location")
     code = (
         F.when(is_missing_id("vehicle_id") | is_missing_id("route_id") | loc.isNull(), 400)
-        .when(F.col("__rid").isNull(), 404)
+        .when(F.col("n_points").isNull(), 404)
         .when(_point_incomplete(loc), 500)
         .otherwise(200)
     )
     ok = code == 200
-    d = F.array_min(F.transform(F.col("points"), lambda p: planar_km(loc, p)))
-    deviated = F.when(F.size("points") == 0, F.lit(True)).otherwise(d > F.lit(DEVIATION_THRESHOLD_KM))
+    d = F.array_min(F.transform("near", lambda p: planar_km(loc, p)))
+    deviated = F.when(F.col("n_points") == 0, F.lit(True)).otherwise(d > F.lit(DEVIATION_THRESHOLD_KM))
     return joined.select(
         "event_id",
         "vehicle_id",
