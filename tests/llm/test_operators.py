@@ -138,6 +138,27 @@ def test_a_revealing_word_at_the_start_of_a_text_is_hidden(spark):
     assert sum("[email]" in r[0] for r in clean) == 6 and not any("Quillfeather" in r[0] for r in clean)
 
 
+def test_a_revealing_name_is_hidden_wherever_it_occurs(spark):
+    # A made-up person and address. The name also stands far from the address, and in a text without it.
+    rng = random.Random(12)
+    texts = [f"{prose(rng, 12)} Quillfeather anna@example.org {prose(rng, 60)} then Quillfeather left" for _ in range(6)]
+    texts += [f"{prose(rng, 20)} Quillfeather"] + [prose(rng, 30) for _ in range(400)]
+    texts += [f"{prose(rng, 40)} Brambleworth {prose(rng, 40)} tom@example.org" for _ in range(4)]
+    docs = with_row_numbers(make_docs(spark, texts).drop("row_number"))
+    clean = docs.join(pii.personal_data(docs).select("row_number", "spans"), "row_number").select(pii.sanitised(F.col("text"), F.col("spans"))).collect()
+    assert len(clean) == len(texts) and sum("[email]" in r[0] for r in clean) == 10
+    assert not any("Quillfeather" in r[0] or "Brambleworth" in r[0] for r in clean)
+
+
+def test_time_grows_with_the_length_of_a_text(spark):
+    # Made-up addresses, 50,000 in one text; the square of that would take hours.
+    text = " ".join(f"é{i} u{i}@example.org" for i in range(50_000))
+    docs = with_row_numbers(make_docs(spark, [text, "short"]).drop("row_number"))
+    found = docs.join(pii.personal_data(docs).select("row_number", "spans"), "row_number")
+    row = found.where("length(text) > 9").select(F.size("spans"), pii.sanitised(F.col("text"), F.col("spans"))).first()
+    assert row[0] == 50_000 and row[1] == " ".join(f"é{i} [email]" for i in range(50_000))
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(5)
     texts = ["a b", "a b", "a c", None, ""]
