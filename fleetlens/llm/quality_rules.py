@@ -143,10 +143,11 @@ def judged(docs: DataFrame, vocabulary_path: str, band_width: float = BAND_WIDTH
     token_entropy and a low byte_share are never held against a document.
 
     A NULL or empty text has no words and fails. Where lang is NULL the script decides. Repeated rows
-    count each. Other columns pass unchanged, and an empty table gives an empty result.
+    count each. A column of `docs` that is called `out` is replaced, the others pass unchanged, and an empty
+    table gives an empty result.
     """
     docs.sparkSession.sparkContext.addFile(vocabulary_path)
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() != out.lower()]
     group = F.coalesce(F.concat(F.lit("language "), F.col("lang")), F.concat(F.lit("script "), script(F.col("text"))))
     counted = docs.select(*columns, measures(F.col("text"), vocabulary_path.rsplit("/", 1)[-1]).alias(out), group.alias(unused_name(docs, "group")))
     group_name = counted.columns[-1]

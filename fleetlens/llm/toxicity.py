@@ -156,7 +156,8 @@ def scored(docs: DataFrame, index: Index, neighbours: int = NEIGHBOURS) -> DataF
 
     The score is the chance that the text is toxic, from 0 to 1. NULL and empty texts, like all texts
     without a known term, get the rate of such texts among the examples. Repeated rows get equal
-    scores. An index without examples gives 0. An empty table stays empty.
+    scores. An index without examples gives 0. An empty table stays empty, and a column of `docs` that is
+    called `toxicity` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -107,6 +107,15 @@ def plain_spans(text):
     return sorted(out)
 
 
+def test_columns_named_like_results_are_replaced(spark):
+    docs = make_docs(spark, ["one two", None]).withColumn("quality", F.lit("old")).withColumn("Toxicity", F.lit("old"))
+    judged = quality_rules.judged(docs, vocabulary_path())
+    assert [c for c in judged.columns if c == "quality"] == ["quality"] and not judged.where("quality.kept").count()
+    assert quality_rules.without_low_quality(docs, vocabulary_path()).columns == docs.columns
+    scored = toxicity.scored(docs, toxicity.Index([], [], []))
+    assert len(scored.columns) == len(docs.columns) and scored.where("toxicity.score = 0").count() == 2
+
+
 def test_patterns_match_the_plain_ones(spark):
     # Made-up addresses and numbers, glued together at random.
     rng = random.Random(3)
