@@ -20,7 +20,7 @@ WINDOW, LEAST_LITERAL = 8, 4
 COVERAGE, CONSISTENCY = 0.5, 0.8
 # So many words in a row, word for word, are an excerpt and not a turn of phrase.
 EXCERPT = 13
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 NUMBER, NAME, UNIT = "0", "<name>", "<unit>"
 NAME_WORD = r"\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 # Stands between the words of one name, where texts are not split into words.
@@ -68,8 +68,9 @@ def _is_slot(word: Column) -> Column:
 
 
 def _small(df: DataFrame) -> DataFrame:
-    """`df`, sent to every task if it is small enough, and shuffled otherwise."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """`df`, sent to every task if its rows take 64 MB at most when written out, and shuffled otherwise."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def _plain_words(text: Column) -> Column:
