@@ -14,6 +14,8 @@ Everything here is a DataFrame expression; no Python runs in tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ PATTERNS = {
 IP_VALUE = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 HIDDEN = "struct<start:int,kind:int,end:int,disclosure:double>"
+BROADCAST_TERMS = 500_000
 
 
 def _digits(value: Column) -> Column:
@@ -141,24 +144,35 @@ def revealing_terms(docs: DataFrame, values: DataFrame) -> DataFrame:
     return stored(strong.groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing-terms")
 
 
-def _term_spans(docs: DataFrame, strong: DataFrame, row: str) -> DataFrame:
-    """Row number and `terms`, the places of the terms in `strong` in each text that has any."""
-    words = docs.select(F.col(row).alias("row"), F.explode(_terms(F.col("text"))).alias("term"))
-    held = stored(words.join(strong, "term").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("held")), "texts-with-terms")
+def _places(text: Column, term: Column, disclosure: Column) -> Column:
+    """Every occurrence of a term in a text, as an array of HIDDEN."""
     # Terms are letters and digits only, so they can stand in a pattern as they are.
-    pattern = F.concat(F.lit(f"(?<!{LETTERS})(?:"), F.array_join(F.map_keys("held"), "|"), F.lit(f")(?!{LETTERS})"))
-    found = docs.select(F.col(row).alias("row"), "text").join(held, "row").withColumn("pattern", pattern)
-    parts = F.arrays_zip(
-        F.split("text", F.col("pattern"), F.lit(-1)).alias("between"), F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("found")
-    )
+    pattern = F.concat(F.lit(f"(?<!{LETTERS})"), term, F.lit(f"(?!{LETTERS})"))
+    lengths = F.transform(F.split(text, pattern, F.lit(-1)), F.length)
 
     def step(at: Column, part: Column) -> Column:
-        start = at + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index("term")).alias("kind"), end.alias("end"), F.col("held")[part["found"]].alias("disclosure"))
-        return F.struct(end.alias("at"), F.when(part["found"].isNotNull(), F.array(span)).otherwise(F.array().cast(f"array<{HIDDEN}>")).alias("out"))
+        start = at + part["length"]
+        end = start + F.length(term)
+        span = F.struct(start.alias("start"), F.lit(KINDS.index("term")).alias("kind"), end.alias("end"), disclosure.alias("disclosure"))
+        return F.struct(end.alias("at"), F.array(span).alias("out"))
+
+    # What follows the last occurrence is no place.
+    return let(lengths, lambda all: gathered(F.transform(F.slice(all, 1, F.size(all) - 1), lambda n: F.struct(n.alias("length"))), HIDDEN, step))
 
-    return found.select("row", gathered(parts, HIDDEN, step).alias("terms"))
+
+def _term_spans(docs: DataFrame, strong: DataFrame, row: str) -> DataFrame:
+    """Row number and `terms`, the places of the terms in `strong` in each text that has any.
+
+    The terms are sent to the texts, at most about BROADCAST_TERMS at a time, so that no text is moved.
+    """
+    rounds = -(-strong.count() // BROADCAST_TERMS) or 1
+    words = docs.select(F.col(row).alias("row"), "text", F.explode(_terms(F.col("text"))).alias("term"))
+    found = [
+        words.join(F.broadcast(strong.where(F.pmod(F.xxhash64("term"), F.lit(rounds)) == i)), "term")
+        .select("row", _places(F.col("text"), F.col("term"), F.col("disclosure")).alias("places"))
+        for i in range(rounds)
+    ]
+    return reduce(DataFrame.union, found).groupBy("row").agg(F.flatten(F.collect_list("places")).alias("terms"))
 
 
 def _with_terms(base: Column, terms: Column) -> Column:

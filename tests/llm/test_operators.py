@@ -380,3 +380,18 @@ def test_resampling_prefers_the_target_and_finds_the_kth_value(spark):
     numbers = spark.range(30_000).select((F.col("id") * 7919 % 30_011).cast("double").alias("v"))
     values = sorted((r[0] for r in numbers.collect()), reverse=True)
     assert [resampling.kth_largest(numbers, "v", k) for k in (1, 12_345, 30_000)] == [values[0], values[12_344], values[-1]]
+
+
+def test_revealing_terms_are_found_without_moving_texts(spark, monkeypatch):
+    monkeypatch.setattr(pii, "BROADCAST_TERMS", 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(0, "zorro, 😀 zorro zorros Quill"), (1, "none here"), (2, None)], "row_number bigint, text string")
+        strong = spark.createDataFrame([("zorro", 0.8), ("Quill", 1.0), ("absent", 1.0)], "term string, disclosure double")
+        found = pii._term_spans(docs, strong, "row_number")
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        rows = {r["row"]: sorted((s["start"], s["end"], s["disclosure"]) for s in r["terms"]) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows == {0: [(0, 5, 0.8), (9, 14, 0.8), (22, 27, 1.0)]}
