@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.expressions import date_key, minutes_between, round_half_even, time_key
 from fleetlens.operators.median import median_by, median_of
 from fleetlens.operators.state_table import path_exists
+from fleetlens.operators.task_size import join_by_rows
 from fleetlens.operators.tolerant import Target, check_rows, typed_rows
 from fleetlens.plans import history
 
@@ -159,7 +160,7 @@ def extract(deliveries: DataFrame, trips: DataFrame, columns: list[str] | None =
         F.col("status").alias("trip_status"),
     )
     picked = [c for c in cols if c != "trip_id"]
-    return d.join(t, "trip_id").select("trip_id", *picked).distinct()
+    return join_by_rows(d, t, "trip_id").select("trip_id", *picked).distinct()
 
 
 def derive_kpis(rows: DataFrame) -> DataFrame:
