@@ -27,6 +27,7 @@ from fleetlens.functions.expressions import (
 from fleetlens.functions.text import name_key
 from fleetlens.operators.median import median_of
 from fleetlens.operators.scd import VALID_FROM_START, VALID_TO_OPEN, assign_keys, point_in_time, scd2_merge
+from fleetlens.operators.task_size import task_count
 from fleetlens.plans import etl
 from fleetlens.plans.reports import is_late
 from fleetlens.session import checkpoint_dir
@@ -514,8 +515,9 @@ FOREIGN_KEYS = [
 def constraint_check(star: dict[str, DataFrame]) -> DataFrame:
     """Primary-key, not-null and foreign-key violations of the star, one row per check.
 
-    Each table is read once. It yields a row per value and check, which are counted before they are shuffled;
-    a dimension's keys meet the fact's values in the same count.
+    Each table yields a row per value and check, which are counted before they are shuffled; a dimension's
+    keys meet the fact's values in the same count. The fact's own keys hardly repeat, so they are read and
+    counted apart, in tasks of a bounded number of rows.
     """
     checks = [(t, "primary_key", c) for t, c in PRIMARY_KEYS] + [(t, "not_null", c) for t, c in NOT_NULLS]
     checks += [("fact_deliveries", "foreign_key", c) for c, _, _ in FOREIGN_KEYS]
@@ -529,8 +531,12 @@ def constraint_check(star: dict[str, DataFrame]) -> DataFrame:
         found[table].append(value(n, F.when(key.isNotNull(), 0) if check == "not_null" else key, 1))
     for column, dim, key in FOREIGN_KEYS:
         found[dim].append(value(checks.index(("fact_deliveries", "foreign_key", column)), F.col(key), 0))
+    fact_key = found[FACT].pop(0)
     values = reduce(DataFrame.unionByName, [star[t].select(F.inline(F.array(*own))) for t, own in found.items()])
-    counts = values.groupBy("check", "key").agg(F.sum("rows").alias("rows"), F.min("rows").alias("least"))
+    fact_keys = star[FACT].select(F.inline(F.array(fact_key))).repartition(task_count(star[FACT]), "check", "key")
+    counts = reduce(DataFrame.unionByName, [
+        v.groupBy("check", "key").agg(F.sum("rows").alias("rows"), F.min("rows").alias("least")) for v in (values, fact_keys)
+    ])
     names = values.sparkSession.createDataFrame(
         [(n, *c) for n, c in enumerate(checks)], "check int, table_name string, check_name string, column_name string"
     )
