@@ -27,7 +27,7 @@ from fleetlens.functions.expressions import (
 from fleetlens.functions.text import name_key
 from fleetlens.operators.median import median_of
 from fleetlens.operators.scd import VALID_FROM_START, VALID_TO_OPEN, assign_keys, point_in_time, scd2_merge
-from fleetlens.operators.task_size import task_count
+from fleetlens.operators.task_size import join_by_rows, task_count
 from fleetlens.plans import etl
 from fleetlens.plans.reports import is_late
 from fleetlens.session import checkpoint_dir
@@ -391,7 +391,7 @@ def kept_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
         "trip_id", "vehicle_id", "driver_id", "route_id", "departure_datetime", "arrival_datetime",
         F.col("fuel_consumed_liters").alias("trip_fuel"),
     )
-    rows = d.join(t, "trip_id").distinct()
+    rows = join_by_rows(d, t, "trip_id").distinct()
     rows = rows.withColumn("n_in_trip", F.count(F.lit(1)).over(_by_trip()))
     checkpoint_dir(deliveries.sparkSession)
     return etl.derive_kpis(rows).filter(etl.quality_rule()).checkpoint()
