@@ -540,14 +540,19 @@ def constraint_check(star: dict[str, DataFrame]) -> DataFrame:
     names = values.sparkSession.createDataFrame(
         [(n, *c) for n, c in enumerate(checks)], "check int, table_name string, check_name string, column_name string"
     )
+
+    def is_check(name: str) -> Column:
+        return F.col("check").isin([n for n, c in enumerate(checks) if c[1] == name])
+
     broken = (
-        F.when(F.col("check_name") == "not_null", F.col("key").isNull())
-        .when(F.col("check_name") == "primary_key", F.col("key").isNull() | (F.col("rows") > 1))
+        F.when(is_check("not_null"), F.col("key").isNull())
+        .when(is_check("primary_key"), F.col("key").isNull() | (F.col("rows") > 1))
         .otherwise(F.col("key").isNotNull() & (F.col("least") > 0))
     )
-    violations = F.coalesce(F.sum(F.when(broken, F.col("rows"))), F.lit(0)).cast("bigint")
-    return F.broadcast(names).join(counts, "check", "left").groupBy("table_name", "check_name", "column_name").agg(
-        violations.alias("violations")
+    # Summed up per check before the names are joined: all keys of a check would otherwise meet in one task.
+    violations = counts.groupBy("check").agg(F.sum(F.when(broken, F.col("rows"))).alias("violations"))
+    return names.join(violations, "check", "left").select(
+        "table_name", "check_name", "column_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
     ).withColumn("passed", F.col("violations") == 0)
 
 
